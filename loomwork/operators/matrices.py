@@ -2,7 +2,7 @@
 
 Cell operations are grouped sums and joins on the cell or inner index, so they partition by key and
 scale with the number of stored cells. Decompositions of tall, narrow matrices use the Gram route: one
-distributed aggregation forms the d x d Gram (or covariance) matrix, the driver decomposes that small
+distributed pass forms the d x d Gram (or covariance) matrix from per-partition BLAS products, the driver decomposes that small
 matrix with NumPy, and the left factor ``U = A V / s`` is a per-row projection with the small V as
 literals. Only d x d numbers ever reach the driver.
 """
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.arrays import dot_literal
+from loomwork.functions.arrays import dot, double_array
 
 # Singular values below this fraction of the largest are treated as zero.
 RELATIVE_RANK_TOL = 1e-6
@@ -94,19 +94,47 @@ def indexed_shape(rows: DataFrame, index: str = "line_no", vector: str = "featur
     return rows.agg((F.max(index) + 1).alias("num_rows"), F.max(F.size(vector)).cast("bigint").alias("num_cols"))
 
 
+def _partial_gram(width: int):
+    """Per-partition row count, column sums and ``X^T X`` of an ``x`` array column, via BLAS."""
+    import pyarrow as pa
+
+    def fn(batches):
+        n, sums, g = 0, np.zeros(width), np.zeros((width, width))
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
+                continue
+            xs = batch.column("x")
+            flat = xs.flatten().to_numpy(zero_copy_only=False)
+            x = flat.reshape(rows, width) if flat.size == rows * width else np.stack(
+                [np.asarray(v, dtype=float) for v in xs.to_pylist()]
+            )
+            n += rows
+            sums += x.sum(axis=0)
+            g += x.T @ x
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([n], pa.int64()), pa.array([sums.tolist()], pa.list_(pa.float64())),
+             pa.array([g.ravel().tolist()], pa.list_(pa.float64()))],
+            names=["n", "s", "g"],
+        )
+
+    return fn
+
+
 def gram_matrix(rows: DataFrame, width: int, vector: str = "features", centre: bool = False):
-    """(G, n, means): G = A^T A, or the sample covariance when ``centre``; one aggregation."""
-    x = F.col(vector)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[k]).alias(f"s{k}") for k in range(width)]
-    aggs += [F.sum(x[p] * x[q]).alias(f"g{p}_{q}") for p in range(width) for q in range(p, width)]
-    row = rows.agg(*aggs).first()
-    n = int(row["n"])
-    sums = np.array([float(row[f"s{k}"] or 0.0) for k in range(width)])
-    g = np.zeros((width, width))
-    for p in range(width):
-        for q in range(p, width):
-            g[p, q] = g[q, p] = float(row[f"g{p}_{q}"] or 0.0)
+    """(G, n, means): G = A^T A, or the sample covariance when ``centre``.
+
+    One pass: every task returns its row count, column sums and d x d partial Gram matrix; the driver
+    adds one small row per partition.
+    """
+    parts = (
+        rows.select(F.col(vector).cast("array<double>").alias("x"))
+        .mapInArrow(_partial_gram(width), "n bigint, s array<double>, g array<double>")
+        .collect()
+    )
+    n = int(sum(r["n"] for r in parts))
+    sums = np.sum([np.array(r["s"]) for r in parts], axis=0) if parts else np.zeros(width)
+    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(width, width) if parts else np.zeros((width, width))
     means = sums / n if n else sums
     if centre:
         g = (g - n * np.outer(means, means)) / (n - 1) if n > 1 else np.full((width, width), np.nan)
@@ -146,5 +174,5 @@ def svd(rows: DataFrame, width: int, k: int, vector: str = "features"):
 
 def left_factor(rows: DataFrame, s, v, vector: str = "features", key: str = "line_no") -> DataFrame:
     """U = A V / s as one projection per row: ``key`` and ``u`` (array of length len(s))."""
-    cols = [dot_literal(F.col(vector), list(v[:, c])) / F.lit(float(s[c])) for c in range(len(s))]
+    cols = [dot(F.col(vector), double_array(v[:, c])) / F.lit(float(s[c])) for c in range(len(s))]
     return rows.select(key, F.array(*cols).alias("u"))

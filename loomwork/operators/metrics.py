@@ -84,12 +84,30 @@ def regression_metrics(df: DataFrame, prediction: str = "prediction", label: str
 
 
 def zero_one_report(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
-    """``correct``, ``total``, ``accuracy``, ``pr_area``, ``roc_area`` of 0/1 predictions."""
-    areas = curve_areas(df.select(F.col(prediction).alias("score"), F.col(label).alias("label")))
-    return accuracy(df, prediction, label).select(
-        "correct",
-        "total",
-        "accuracy",
-        areas.select("pr_area").scalar().alias("pr_area"),
-        areas.select("roc_area").scalar().alias("roc_area"),
+    """``correct``, ``total``, ``accuracy``, ``pr_area``, ``roc_area`` of 0/1 predictions in one aggregation.
+
+    With only two distinct scores the curves have at most two points, so both areas follow from the
+    confusion counts: ROC goes (0, 0) -> (FPR, TPR) -> (1, 1); PR starts at recall 0 with the precision
+    of the rows predicted 1, then reaches recall 1 at the share of positives. When no row is predicted
+    1, the only point is the threshold 0, giving ROC 0.5 and PR equal to the share of positives.
+    """
+    p, y = F.col(prediction) == 1.0, F.col(label) == 1.0
+    c = df.agg(
+        F.count_if(p & y).alias("tp"),
+        F.count_if(p & ~y).alias("fp"),
+        F.count_if(~p & y).alias("fn"),
+        F.count_if(~p & ~y).alias("tn"),
+        F.count_if(F.col(prediction) == F.col(label)).alias("correct"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
+    pos, neg, n = tp + fn, fp + tn, F.col("total").cast("double")
+    tpr, fpr = F.try_divide(tp, pos), F.try_divide(fp, neg)
+    any_ones = (tp + fp) > 0
+    roc = F.when(any_ones, fpr * tpr / 2.0 + (1.0 - fpr) * (tpr + 1.0) / 2.0).otherwise(F.lit(0.5))
+    prec1, prec0 = tp / (tp + fp), F.try_divide(pos, n)
+    pr = F.when(any_ones, tpr * prec1 + (1.0 - tpr) * (prec1 + prec0) / 2.0).otherwise(prec0)
+    return c.select(
+        "correct", "total", F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("accuracy"),
+        pr.alias("pr_area"), roc.alias("roc_area"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loomwork.operators import matrices, vectors
@@ -57,10 +58,14 @@ def compare_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svd(spark: SparkSession, data_dir: str, k: int = WIDTH) -> DataFrame:
     """Singular values and right vectors of the point matrix; U is written as a distributed table."""
-    pts = sparse_points(spark, data_dir)
-    s, v = matrices.svd(pts, WIDTH, k)
-    u = matrices.left_factor(pts, s, v)
-    u.write.mode("overwrite").parquet(job_output(spark, data_dir, "svd", "u"))
+    # Two passes read the points (Gram matrix, then U), so they are parsed once and persisted.
+    pts = sparse_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        s, v = matrices.svd(pts, WIDTH, k)
+        u = matrices.left_factor(pts, s, v)
+        u.write.mode("overwrite").parquet(job_output(spark, data_dir, "svd", "u"))
+    finally:
+        pts.unpersist()
     return matrices.spectrum_table(spark, s, v, "singular_value", "v")
 
 

@@ -1,7 +1,9 @@
 """Sparse labelled point lines (``label index:value ...``, indices from 1) read into dense arrays.
 
-Parsing is a chain of native expressions: trim, split on spaces, a regex per token, then a fixed-width
-array built position by position. A line with any bad token is quarantined as a whole, never partly read.
+Parsing is a short chain of native expressions: one anchored regex validates the whole line (label,
+token syntax and index range), a distinct check rejects repeated indices, and one small regex per
+position fills the fixed-width array. A line with any bad token is quarantined as a
+whole, never partly read.
 """
 
 from __future__ import annotations
@@ -9,49 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.functions.text import DECIMAL_PATTERN
-
 # Width of the dense feature array: indices 1 to 12.
 NUM_FEATURES = 12
-_TOKEN_PATTERN = r"^([0-9]+):([+-]?[0-9]+(\.[0-9]+)?)\z"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+
+def _index_pattern(num_features: int) -> str:
+    # Whole numbers 1 .. num_features, leading zeros allowed.
+    return "0*(" + "|".join(str(k) for k in range(num_features, 0, -1)) + ")"
 
 
 def parse_points(lines: DataFrame, num_features: int = NUM_FEATURES) -> tuple[DataFrame, DataFrame]:
     """Return (points with ``line_no``, ``label``, ``features``; quarantined ``line_no``, ``line``, ``reason``)."""
-    tokens = F.split(F.trim(F.col("line")), " +", -1)
-    pair_tokens = F.slice(F.col("tokens"), 2, F.greatest(F.size("tokens") - 1, F.lit(0)))
-    pairs = F.transform(
-        pair_tokens,
-        lambda t: F.struct(
-            F.regexp_extract(t, _TOKEN_PATTERN, 1).try_cast("int").alias("idx"),
-            F.when(t.rlike(_TOKEN_PATTERN), F.regexp_extract(t, _TOKEN_PATTERN, 2).try_cast("double")).alias("val"),
-        ),
-    )
-    indices = F.transform(F.col("pairs"), lambda p: p["idx"])
-    bad_pair = F.exists(
-        F.col("pairs"),
-        lambda p: p["val"].isNull() | p["idx"].isNull() | (p["idx"] < 1) | (p["idx"] > num_features),
-    )
-    label_text = F.col("tokens")[0]
+    line_pattern = rf"^{_NUMBER}( +{_index_pattern(num_features)}:{_NUMBER})*\z"
+    text = F.trim(F.col("line"))
+    indices = F.regexp_extract_all(F.col("text"), F.lit(r" +([0-9]+):"), 1)
+    indices = F.transform(indices, lambda s: s.cast("int"))
     reason = (
-        F.when(F.trim(F.col("line")) == "", F.lit("blank line"))
-        .when(~label_text.rlike(DECIMAL_PATTERN), F.lit("bad label"))
-        .when(bad_pair, F.lit("bad token"))
-        .when(F.size(F.array_distinct(indices)) != F.size(indices), F.lit("repeated index"))
-    )
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda k: F.aggregate(
-            F.col("pairs"), F.lit(0.0), lambda acc, p: acc + F.when(p["idx"] == k, p["val"]).otherwise(F.lit(0.0))
-        ),
+        F.when(F.col("text") == "", F.lit("blank line"))
+        .when(~F.col("text").rlike(line_pattern), F.lit("bad token"))
+        .when(F.size(F.array_distinct(F.col("idx"))) != F.size(F.col("idx")), F.lit("repeated index"))
     )
-    parsed = (
-        lines.select("line_no", "line", tokens.alias("tokens"))
-        .withColumn("pairs", pairs)
-        .withColumn("reason", reason)
-    )
-    points = parsed.where(F.col("reason").isNull()).select(
-        "line_no", label_text.try_cast("double").alias("label"), features.alias("features")
+    staged = lines.select("line_no", "line", text.alias("text")).withColumn("idx", indices).withColumn("reason", reason)
+    ok = staged.where(F.col("reason").isNull())
+    # The line is valid and no index repeats, so each position's value is the one token ' <k>:<value>'.
+    def value_at(k: int):
+        raw = F.regexp_extract(F.col("text"), rf" +0*{k}:([^ ]+)", 1)
+        return F.when(raw == "", F.lit(0.0)).otherwise(raw.cast("double"))
+
+    points = ok.select(
+        "line_no",
+        F.split(F.col("text"), " ")[0].cast("double").alias("label"),
+        F.array(*[value_at(k) for k in range(1, num_features + 1)]).alias("features"),
     )
-    rejected = parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    rejected = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return points, rejected
