@@ -278,6 +278,20 @@ SELECT pos, AVG(x) AS mean, MIN(x) AS min, MAX(x) AS max, VAR_SAMP(x) AS varianc
 FROM vals GROUP BY pos
 """
 
+LABELED_POINTS_NONNEGATIVE = f"""
+WITH {_POSITIONAL}
+SELECT line_no, label, list_transform(features, lambda x: CASE WHEN x < 0 THEN 0.0 ELSE x END) AS features FROM points
+"""
+
+PAGE_FEATURE_SCATTER = f"""
+WITH {_POSITIONAL},
+sums AS (SELECT line_no, list_sum(features[1:11]) AS sx, list_sum(features[11:22]) AS sy FROM points)
+SELECT line_no,
+       CASE WHEN sx = 0 THEN 0.0 WHEN sx > 0 THEN ln(sx) END AS x,
+       CASE WHEN sy = 0 THEN 0.0 WHEN sy > 0 THEN ln(sy) END AS y
+FROM sums
+"""
+
 # Each key is a job name; each value states what that job returns.
 REFERENCE_SQL = {
     "movies_per_year": MOVIES_PER_YEAR,
@@ -313,4 +327,6 @@ REFERENCE_SQL = {
     "compare_cells": COMPARE_CELLS,
     "labeled_points": LABELED_POINTS,
     "column_summary": COLUMN_SUMMARY,
+    "labeled_points_nonnegative": LABELED_POINTS_NONNEGATIVE,
+    "page_feature_scatter": PAGE_FEATURE_SCATTER,
 }
