@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loomwork.operators.features import index_labels
 
 MODEL_SEED = 12345
-# Tree settings of the reference pipelines.
+# Tree settings of the classification pipelines.
 TREE_MAX_DEPTH = 5
 TREE_MAX_BINS = 32
 FOREST_TREES = 20

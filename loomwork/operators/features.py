@@ -15,7 +15,7 @@ from loomwork.functions.arrays import one_hot
 from loomwork.functions.hashing import hash_fraction
 from loomwork.operators.ordered import dense_index, running_totals
 
-# Seed and train weight of the reference's page splits.
+# Seed and train weight of the page splits.
 DEFAULT_SEED = 12345
 DEFAULT_TRAIN_WEIGHT = 0.9
 

@@ -33,7 +33,7 @@ TRAIN_WEIGHT = 0.9
 # Second split of the logistic-regression training rows into fitting and validation rows.
 VALIDATION_SEED = 54321
 VALIDATION_TRAIN_WEIGHT = 0.8
-# Gradient-descent settings of the source programs.
+# Gradient-descent settings of the comparison and SVM programs.
 GD_ITERATIONS = 50
 SVM_ITERATIONS = 10
 SVM_REG = 0.01
