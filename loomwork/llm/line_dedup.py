@@ -19,6 +19,7 @@ from loomwork.llm.idfilter import key_filter, maybe_in
 from loomwork.llm.scan import blocks, mix, span_hashes, word_spans
 
 SLOTS, PARTS = 1 << 20, 64  # words are counted in a table of fixed size; words that share a slot count together
+SHORT = 64  # words of a line for which a sketch of 64 bits is enough
 FIRST = 4  # candidates that a line is verified with before any more are looked for
 
 
@@ -92,7 +93,9 @@ def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray
                 at = np.repeat(runs[keep] - np.cumsum(offered) + offered, offered) + np.arange(offered.sum())
                 rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(offered)), pa.int32()), pa.array((word[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 bit = np.uint64(1) << (word >> np.uint64(20) & np.uint64(63))
-                half = (word >> np.uint64(26) & np.uint64(1)).astype(bool)
+                # Half the sketch is enough for short lines; the other stays zero and takes no room. A long line's
+                # halves add up to the sketch that a short one has.
+                half = (word >> np.uint64(26) & np.uint64(1)).astype(bool) & np.repeat(sizes > SHORT, sizes)
                 sketch = [np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), runs)[keep].view(np.int64) for side in (False, True)]
                 columns |= {"n": pa.array(n.astype(np.int32)), "rarest": rare, "low": pa.array(sketch[0]), "high": pa.array(sketch[1])}
             yield pa.RecordBatch.from_pydict(columns)
@@ -104,7 +107,7 @@ def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray
 def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataFrame:
     """Pairs of classes (later, earlier) that may be similar: later, earlier, more.
 
-    `offers` has word, place, ask, id, twin, line, klass, n, low, high. With a limit a class that asks stops at so many
+    `offers` has word, place, ask, id, line, klass, n, low, high. With a limit a class that asks stops at so many
     candidates per word, and `more` tells that there may be others.
     """
     share = similarity / (1 + similarity)
@@ -122,7 +125,9 @@ def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataF
             now, other = active[fits], other[fits]
             needed = np.ceil(share * (n[now] + n[other]) - 1e-9)
             possible = np.minimum(n[now] - place[now], n[other] - place[other])
-            differ = np.bitwise_count(low[now] ^ low[other]).astype(int) + np.bitwise_count(high[now] ^ high[other])
+            split = np.minimum(n[now], n[other]) > SHORT
+            a, b = low[now] ^ low[other], high[now] ^ high[other]
+            differ = np.where(split, np.bitwise_count(a).astype(int) + np.bitwise_count(b), np.bitwise_count(a ^ b))
             fits = (possible >= needed) & ((n[now] + n[other] - differ) // 2 >= needed)
             found.append((now[fits], other[fits]))
             if limit is not None:
@@ -147,7 +152,7 @@ def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataF
         if held:
             yield look_back(pa.Table.from_batches(held))
 
-    rows = offers.repartition("word").sortWithinPartitions("word", "id", "twin", "line").drop("id", "twin", "line")
+    rows = offers.repartition("word").sortWithinPartitions("word", "id", "line", "klass").drop("id", "line")
     return rows.mapInArrow(link, "later long, earlier long, more boolean").groupBy("later", "earlier").agg(F.max("more").alias("more"))
 
 
@@ -185,10 +190,12 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: fl
 
 def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
     """Line numbers to remove from each text with any: id, twin, removed."""
+    first = F.min(F.struct("id", "twin", "line")).alias("first")
+    classes = line_sets(docs, least, similarity, None).groupBy("klass").agg(first).select("klass", "first.*").checkpoint()
+    # Reading the texts once more takes less than keeping every line's words. Equal sets offer the same words.
     first = F.min(F.struct("id", "twin", "line", "n", "low", "high", "rarest")).alias("first")
-    classes = line_sets(docs, least, similarity, word_counts(docs)).groupBy("klass").agg(first).select("klass", "first.*").checkpoint()
-    offers = classes.select("*", F.posexplode("rarest").alias("place", "word"), F.lit(True).alias("ask")).drop("rarest")
-    classes = classes.select("klass", "id", "twin", "line")
+    offers = line_sets(docs, least, similarity, word_counts(docs)).groupBy("klass").agg(first).select("klass", "first.*").drop("twin")
+    offers = offers.select("*", F.posexplode("rarest").alias("place", "word"), F.lit(True).alias("ask")).drop("rarest")
     pairs = candidates(offers, similarity, FIRST).checkpoint()
     similar = verify(pairs, classes, docs, similarity).checkpoint()
     # Lines that had more candidates than were looked at, none of them similar, are compared with all of them.
