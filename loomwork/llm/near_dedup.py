@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.llm.components import components
@@ -23,6 +23,7 @@ from loomwork.llm.scan import blocks, mix, shingle_sets
 SIGNATURE = 96  # components of a signature, one byte each
 STEP = 4  # each order starts this many components after the one before, so there are SIGNATURE / STEP orders
 NEAR = 16  # within this distance in an order a prefix of STEP components is enough; each doubling asks for one more
+ENOUGH = 6
 MARGIN = 0.17  # about four standard errors of the likeness that two signatures estimate
 
 
@@ -115,7 +116,10 @@ def candidates(signed: DataFrame, similarity: float) -> DataFrame:
     orders = signed.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE // STEP - 1))).alias("tree"))
     orders = orders.select("id", "tree", F.when(shift > 0, rotated).otherwise(F.col("signature")).alias("sorted"))
     orders = orders.repartitionByRange("tree", "sorted", "id").sortWithinPartitions("tree", "sorted", "id")
-    return orders.mapInArrow(link, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    pairs = orders.mapInArrow(link, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    # A text among many copies has a sure link in every order. ENOUGH of them join the copies as well as all would.
+    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("alike"), "a"))
+    return pairs.withColumn("rank", rank).where((F.col("alike") < similarity + MARGIN / 2) | (F.col("rank") <= ENOUGH)).drop("rank")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
