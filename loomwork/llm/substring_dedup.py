@@ -1,10 +1,11 @@
 """Exact removal of repeated byte strings with a sparse, distributed suffix array.
 
 A string of `length` bytes that occurs twice has the same rarest-looking short gram at the same offset both times (the one
-with the smallest hash). So only places around grams that occur twice can repeat. Those places travel with the bytes
-around them, range-partitioned by their leading bytes; each partition sorts the suffixes that start there by their first
-`length` bytes and finds every one that also starts earlier in the corpus. Equal leading bytes are never split over two
-partitions, so no match crosses a boundary.
+with the smallest hash). So only places around grams that occur twice can repeat. If all bytes around such a gram are
+those of an earlier place, the whole place repeats. Where one gram stands among different bytes, the bytes are fetched and
+range-partitioned by the gram's first bytes; each partition sorts the suffixes that start there by their first `length`
+bytes and finds every one that also starts earlier in the corpus. Equal leading bytes are never split over two partitions,
+so no match crosses a boundary.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.scan import blocks, span_hashes
+from loomwork.llm.scan import blocks, mix, span_hashes
 
 GRAM = 32
 SLOT_BITS, PART_BITS = 28, 20  # a table of 2 ** 28 bits (32 MB) says which grams may occur twice
@@ -108,9 +110,9 @@ SPANS = "id long, twin long, start int, end int"
 
 
 def places(docs: DataFrame, length: int, table: np.ndarray) -> DataFrame:
-    """Places whose gram may occur twice, with the bytes around them: id, twin, start, end, lead, around.
+    """Places whose gram may occur twice: id, twin, start, end, at (of the gram), gram and around (hashes).
 
-    Of a place that repeats an earlier one of the same block of texts byte for byte only the span is kept, with `around` null.
+    Of a place that repeats an earlier one of the same block of texts only the span is kept, with `at` null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
     reach = length - GRAM
@@ -119,7 +121,8 @@ def places(docs: DataFrame, length: int, table: np.ndarray) -> DataFrame:
         for batch, data, bounds in blocks(batches):
             at, grams = anchors(data, bounds, length)
             slot = (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            at = at[(shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0]
+            seen = (shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+            at, grams = at[seen], grams[seen]
             if not len(at):
                 continue
             text = np.searchsorted(bounds, at, "right") - 1
@@ -134,28 +137,83 @@ def places(docs: DataFrame, length: int, table: np.ndarray) -> DataFrame:
             again = np.empty(len(at), bool)
             again[order] = where[order] > np.repeat(where[order[runs]], np.diff(np.append(runs, len(order))))
             owner, start, stop = join_spans(text[again], begin[again], end[again])
-            raw = data.tobytes()
-            around = [raw[x:y] for x, y in zip(begin[~again].tolist(), end[~again].tolist())]
-            lead = [raw[x : x + 16] for x in [*at[~again].tolist(), *start.tolist()]]
+            known = np.append(np.zeros((~again).sum(), bool), np.ones(len(owner), bool))
             text, start, stop = (np.concatenate(x) for x in ((text[~again], owner), (begin[~again], start), (end[~again], stop)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids[text]), pa.array(twins[text]), pa.array((start - bounds[text]).astype(np.int32)),
-                    pa.array((stop - bounds[text]).astype(np.int32)), pa.array(lead, pa.binary()), pa.array(around + [None] * len(owner), pa.binary()),
-                ],
-                ["id", "twin", "start", "end", "lead", "around"],
-            )
-
-    return docs.mapInArrow(gather, f"{SPANS}, lead binary, around binary")
-
-
-def later_spans(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of the strings among `rows` that also start earlier in the corpus, and the spans that are known already."""
-    known = rows.filter(rows["around"].is_null()).select(["id", "twin", "start", "end"]).combine_chunks().to_batches()
-    rows = rows.filter(rows["around"].is_valid())
-    yield from known
-    if not rows.num_rows:
-        return
+            at, grams, key = (np.concatenate([x[~again], np.zeros(len(owner), x.dtype)]) for x in (at, grams, key))
+            columns = [start - bounds[text], stop - bounds[text], at - bounds[text]]
+            columns = [pa.array(x.astype(np.int32), mask=known if k == 2 else None) for k, x in enumerate(columns)]
+            # Known spans have no gram; their documents spread them over the partitions.
+            grams = np.where(known, mix(twins[text].view(np.uint64)), grams).view(np.int64)
+            columns = [pa.array(ids[text]), pa.array(twins[text]), *columns, pa.array(grams), pa.array(key.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "twin", "start", "end", "at", "gram", "around"])
+
+    return docs.mapInArrow(gather, f"{SPANS}, at int, gram long, around long")
+
+
+def whole_chunks(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
+    """Put batches sorted by `column` together to tables of at least `rows` rows that split no value of it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if sum(b.num_rows for b in held) >= rows:
+            other = pc.not_equal(batch.column(column), held[-1].column(column)[-1])
+            change = pc.index(other, True).as_py()
+            if change >= 0:
+                yield pa.Table.from_batches([*held, batch.slice(0, change)])
+                held, batch = [], batch.slice(change)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def match_places(found: DataFrame) -> DataFrame:
+    """Spans of places that repeat an earlier one (`at` null), and places whose gram also stands among other bytes."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_chunks(batches, "gram", CONTEXTS):
+            gram, around, ids, twins, start, end = (rows[c].to_numpy() for c in ("gram", "around", "id", "twin", "start", "end"))
+            known = rows["at"].is_null().to_numpy()
+            new_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
+            new_place = new_gram | np.concatenate([[True], around[1:] != around[:-1]])
+            place = np.maximum.accumulate(np.where(new_place, np.arange(len(gram)), 0))
+            same = (ids == ids[place]) & (twins == twins[place]) & (start == start[place])
+            again = known | ~same
+            first = np.flatnonzero(~again & (place == np.arange(len(gram))))
+            runs = np.flatnonzero(new_gram)
+            kinds = np.add.reduceat(new_place.astype(int), runs)
+            first = first[np.repeat(kinds, np.diff(np.append(runs, len(gram))))[first] > 1]
+            for pick in (np.flatnonzero(again), first):
+                at = rows["at"].take(pa.array(pick)) if pick is first else pa.nulls(len(pick), pa.int32())
+                at = at.combine_chunks() if isinstance(at, pa.ChunkedArray) else at
+                yield pa.RecordBatch.from_arrays([*(pa.array(x[pick]) for x in (ids, twins, start, end)), at], ["id", "twin", "start", "end", "at"])
+
+    rows = found.repartition("gram").sortWithinPartitions("gram", "around", "id", "twin", "start")
+    return rows.mapInArrow(match, f"{SPANS}, at int")
+
+
+def fetch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of places (id, twin, start, end, at) and the first ones of their grams: id, twin, start, end, lead, around."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, bounds in blocks(batches):
+            lists = batch.column("places")
+            counts, inner = np.diff(lists.offsets.to_numpy()), lists.flatten()
+            text = np.repeat(np.arange(batch.num_rows), counts)
+            start, end, at = (inner.field(k).to_numpy().astype(np.int64) for k in range(3))
+            raw, base = data.tobytes(), bounds[text]
+            around = [raw[a:b] for a, b in zip((base + start).tolist(), (base + end).tolist())]
+            lead = [raw[a : a + 16] for a in (base + at).tolist()]
+            owner = pa.array(text)
+            columns = [batch.column("id").take(owner), batch.column("twin").take(owner), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(lead, pa.binary()), pa.array(around, pa.binary())], ["id", "twin", "start", "end", "lead", "around"])
+
+    listed = wanted.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end", "at")).alias("places"))
+    return texts.join(listed, ["id", "twin"]).mapInArrow(fetch, f"{SPANS}, lead binary, around binary")
+
+
+def later_spans(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Spans of the strings among `rows` that also start earlier in the corpus."""
     rows = rows.combine_chunks().sort_by([("id", "ascending"), ("twin", "ascending"), ("start", "ascending")])
     ids, twins, start = (rows[c].to_numpy() for c in ("id", "twin", "start"))
     around = rows["around"].combine_chunks()
@@ -177,7 +235,7 @@ def later_spans(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     later = np.sort(where[later])
     owner, begin, end = join_spans(later >> 32, later & 0xFFFFFFFF, (later & 0xFFFFFFFF) + length)
     row = np.searchsorted(document, owner)
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [pa.array(ids[row]), pa.array(twins[row]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], ["id", "twin", "start", "end"]
     )
 
@@ -186,23 +244,8 @@ def compare_places(found: DataFrame, length: int) -> DataFrame:
     """Sort the suffixes of each range of leading bytes and return the spans that start earlier elsewhere."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if sum(b.num_rows for b in held) >= CONTEXTS:
-                # Everything up to the last change of lead is complete.
-                leads = batch.column("lead")
-                previous = held[-1].column("lead")[-1].as_py()
-                changes = [0] if leads[0].as_py() != previous else []
-                differ = np.flatnonzero(np.array([a != b for a, b in zip(leads.to_pylist()[1:], leads.to_pylist()[:-1])], bool)) + 1
-                changes = [*changes, *differ[-1:]]
-                if changes:
-                    yield from later_spans(pa.Table.from_batches([*held, batch.slice(0, int(changes[-1]))]), length)
-                    held, batch = [], batch.slice(int(changes[-1]))
-            held.append(batch)
-        if held:
-            yield from later_spans(pa.Table.from_batches(held), length)
+        for rows in whole_chunks(batches, "lead", CONTEXTS):
+            yield later_spans(rows, length)
 
     ranged = found.repartitionByRange("lead").sortWithinPartitions("lead")
     return ranged.mapInArrow(compare, SPANS)
@@ -220,7 +263,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("twin"))
-    removed = compare_places(places(docs.select("id", "twin", "text"), length, repeated_grams(docs, length)), length)
+    matched = match_places(places(docs.select("id", "twin", "text"), length, repeated_grams(docs, length)))
+    edges = compare_places(fetch_bytes(docs, matched.where("at is not null")), length)
+    removed = matched.where("at is null").drop("at").unionByName(edges)
     removed = removed.groupBy("id", "twin").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
