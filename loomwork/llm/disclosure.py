@@ -71,7 +71,7 @@ def revealing_words(mentions: DataFrame, docs: DataFrame, contexts: int, chance:
     near = near.where(F.col("contexts") >= contexts).withColumn("hash", F.xxhash64("word")).checkpoint()
     if near.isEmpty():
         return near.select("entity", "word")
-    hashes = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), F.xxhash64))
+    hashes = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
     spread = docs.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
     return near.join(spread, "hash").where(F.col("both") >= chance * F.col("documents")).select("entity", "word")
 
