@@ -50,7 +50,7 @@ def prefix_one_hot(points: DataFrame, column: str = "category") -> DataFrame:
     """Prefix ``features`` with a one-hot of ``column`` over the dictionary of these rows."""
     dictionary = category_dictionary(points, column).cache()
     width = dictionary.count()
-    joined = points.join(F.broadcast(dictionary) if width <= 100_000 else dictionary, column, "left")
+    joined = points.join(dictionary, column, "left")
     return joined.withColumn("features", F.concat(one_hot(F.col("idx"), width), F.col("features"))).drop("idx")
 
 

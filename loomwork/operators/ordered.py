@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.session import checkpoint_dir
+
 _PID = "__pid"
 
 
@@ -25,7 +27,9 @@ def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str]
 
     ``order`` must be a total order over the rows (unique keys) for the totals to be well defined.
     """
-    ranged = df.repartitionByRange(_partitions(df), *order).withColumn(_PID, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    # The rows are used twice and must be in the same partitions both times.
+    ranged = df.repartitionByRange(_partitions(df), *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy(_PID).agg(*[F.sum(v).alias(f"__tot_{v}") for v in values])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

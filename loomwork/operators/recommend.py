@@ -8,8 +8,11 @@ factors; they are reported as unscorable instead of turning the error into NaN.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ ALS_SEED = 12345
 SPLIT_SEED = 12345
 TRAIN_WEIGHT = 0.8
 TOP_K = 10
+USER_BLOCK = 512
+ITEM_BLOCK = 4096
 
 
 @dataclass
@@ -60,8 +65,8 @@ def fit_als(train: DataFrame, implicit: bool = False) -> ALSModel:
 
 
 def fit_recommender(ratings: DataFrame, implicit: bool = False) -> FittedFactors:
-    train, test = split_ratings(ratings)
-    train = train.cache()
+    # Both sides of the split come from one typed and deduplicated set of ratings.
+    train, test = split_ratings(ratings.select("user_id", "movie_id", "rating").cache())
     return FittedFactors(fit_als(train, implicit), train, test)
 
 
@@ -106,15 +111,40 @@ def rmse_report(fitted: FittedFactors) -> DataFrame:
 def top_k(model: ALSModel, k: int = TOP_K) -> DataFrame:
     """Each user's ``k`` best films by predicted score, rank 1 to k; equal scores go to the smaller id.
 
-    Uses ALS's blocked top-k (``recommendForAllUsers``), which keeps a bounded heap per user and never
-    materializes all user-film pairs. A few spare candidates per user let ties at the cut resolve by id.
+    Blocks of users are scored against blocks of films. Each pair of blocks keeps a user's k best films by score, then
+    id, and a last ranking merges them, so no more than k rows per user and film block are shuffled.
     """
-    spare = 5
-    recs = model.recommendForAllUsers(k + spare)
-    exploded = recs.select(F.col("uid").cast("bigint").alias("user_id"), F.explode("recommendations").alias("r"))
-    scored = exploded.select(
-        "user_id", F.col("r.iid").cast("bigint").alias("movie_id"), F.col("r.rating").alias("score")
-    )
+    users = _blocks(model.userFactors, "u", USER_BLOCK)
+    items = _blocks(model.itemFactors, "i", ITEM_BLOCK)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                user_ids, item_ids = (np.array([r["id"] for r in row[side]]) for side in ("u", "i"))
+                u, v = (np.array([r["features"] for r in row[side]], np.float32) for side in ("u", "i"))
+                scores = np.zeros((len(u), len(v)), np.float32)
+                for d in range(u.shape[1]):
+                    scores += u[:, d, None] * v[None, :, d]
+                kept = min(k, len(v))
+                # All films that tie with the k-th stay until their ids decide.
+                least = np.partition(scores, len(v) - kept, axis=1)[:, len(v) - kept]
+                at, film = np.nonzero(scores >= least[:, None])
+                order = np.lexsort((item_ids[film], -scores[at, film], at))
+                at, film = at[order], film[order]
+                first = np.searchsorted(at, np.arange(len(u)))
+                top = np.arange(len(at)) - first[at] < kept
+                at, film = at[top], film[top]
+                columns = [pa.array(user_ids[at]), pa.array(item_ids[film]), pa.array(scores[at, film])]
+                yield pa.RecordBatch.from_arrays(columns, ["user_id", "movie_id", "score"])
+
+    scored = users.crossJoin(items).mapInArrow(best, "user_id bigint, movie_id bigint, score float")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
+
+
+def _blocks(factors: DataFrame, side: str, rows: int) -> DataFrame:
+    """Pack factor rows into blocks of about ``rows`` rows: one array column named ``side``."""
+    row = F.struct(F.col("id").cast("bigint").alias("id"), "features")
+    block = F.pmod(F.xxhash64("id"), F.lit(max(1, factors.count() // rows)))
+    return factors.groupBy(block.alias("block")).agg(F.collect_list(row).alias(side)).select(side)

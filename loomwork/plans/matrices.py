@@ -85,4 +85,4 @@ def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_dot(spark: SparkSession, data_dir: str, query=None) -> DataFrame:
-    return vectors.dot_query(sparse_points(spark, data_dir), query or DEFAULT_QUERY, WIDTH)
+    return vectors.dot_query(sparse_points(spark, data_dir), DEFAULT_QUERY if query is None else query, WIDTH)

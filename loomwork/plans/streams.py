@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomwork.plans.common import job_output
+from loomwork.sources.tables import table_path
 from loomwork.streaming import ratings as stream_jobs
 
-RATINGS_FILE = "film_ratings.parquet"
-
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.rating_stream(spark, data_dir, pattern=RATINGS_FILE)
+    """The rating table as a stream, whether it is stored as one file or as a folder of part files."""
+    # Only a pattern may stand for a single file as well as for a folder; this one matches just the table.
+    return stream_jobs.rating_stream(spark, table_path(data_dir, "film_ratings").removesuffix("t") + "[t]")
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ Each line is parsed once with native array functions; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.functions.arrays import clamp_nonnegative
@@ -41,11 +41,16 @@ CATEGORY_POSITION = 3
 URLID_POSITION = 1
 
 
+def _once(fields: Column) -> Column:
+    """Split each line once: filters are not pushed below ``explode``, so none repeats the split."""
+    return F.explode(F.array(fields))
+
+
 def _split_pages(lines: DataFrame) -> DataFrame:
     """Quote-aware fields of every non-header line, with a well-formedness flag."""
     fields = quote_aware_fields("line")
     return (
-        lines.select("line_no", "line", fields.alias("f"))
+        lines.select("line_no", "line", _once(fields).alias("f"))
         .where(F.col("f")[0] != F.lit(HEADER_FIRST_FIELD))
         .withColumn("well_formed", F.size("f") == N_FIELDS)
     )
@@ -116,7 +121,7 @@ def _positional(lines: DataFrame) -> DataFrame:
         .when(bad_feature, F.lit("feature text"))
     )
     return (
-        lines.select("line_no", "line", f.alias("f"))
+        lines.select("line_no", "line", _once(f).alias("f"))
         .where(F.col("f")[0] != F.lit(HEADER_FIRST_FIELD))
         .select(
             "line_no",

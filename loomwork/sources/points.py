@@ -26,7 +26,7 @@ def parse_points(lines: DataFrame, num_features: int = NUM_FEATURES) -> tuple[Da
     line_pattern = rf"^{_NUMBER}( +{_index_pattern(num_features)}:{_NUMBER})*\z"
     text = F.trim(F.col("line"))
     indices = F.regexp_extract_all(F.col("text"), F.lit(r" +([0-9]+):"), 1)
-    indices = F.transform(indices, lambda s: s.cast("int"))
+    indices = F.transform(indices, lambda s: F.regexp_replace(s, "^0+(?=[0-9])", ""))
     reason = (
         F.when(F.col("text") == "", F.lit("blank line"))
         .when(~F.col("text").rlike(line_pattern), F.lit("bad token"))

@@ -38,6 +38,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def write_text_lines(df: DataFrame, path: str, *cols: str, sep: str = ",") -> None:
-    """Write one text line per row, joining the given columns with ``sep``."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value")
+    """Write one text line per row, joining the given columns with ``sep``; a null is an empty field."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value")
     df.select(line).write.mode("overwrite").text(path)

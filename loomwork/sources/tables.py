@@ -40,6 +40,15 @@ FILM_RATINGS_SCHEMA = T.StructType(
 
 LINES_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
 
+DELIVERY_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("delivery", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 MATRIX_ENTRIES_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -55,6 +64,7 @@ SCHEMAS = {
     "film_ratings": FILM_RATINGS_SCHEMA,
     "page_lines": LINES_SCHEMA,
     "point_lines": LINES_SCHEMA,
+    "delivery_lines": DELIVERY_LINES_SCHEMA,
     "matrix_entries": MATRIX_ENTRIES_SCHEMA,
 }
 
