@@ -17,7 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-REMEMBERED = 200_000  # texts between spaces, and pairs of pieces, that a worker keeps
+REMEMBERED = 1_000_000  # texts between spaces, and pairs of pieces, that a worker keeps
 
 
 class PieceTransducer:
@@ -40,7 +40,10 @@ class PieceTransducer:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
         self.names = {i: piece for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # The longest piece with a given ending of three characters, so that few arcs are tried at each position.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         # A text is cut where no piece reaches across: before a mark, unless a piece has one inside, and around
         # characters that are only ever pieces of their own.
         joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
@@ -76,17 +79,17 @@ class PieceTransducer:
         Every prefix has one such path, so a position needs only its last piece: (first character, id), or the bytes of a
         character without a piece.
         """
-        ids, follows = self.ids, self.follows
+        ids, follows, reach = self.ids.get, self.follows, self.reach.get
         last: list[int | None] = [-1] + [None] * len(text)
         begin = [0] * (len(text) + 1)
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                before, piece = last[start], ids.get(text[start:end])
-                if piece is not None and before is not None and (before < 0 or follows(before, piece)):
+            for start in range(max(0, end - reach(text[max(0, end - 3) : end], 2)), end):
+                piece = ids(text[start:end])
+                if piece is not None and (before := last[start]) is not None and (before < 0 or follows(before, piece)):
                     last[end], begin[end] = piece, start
                     break
             else:
-                if text[end - 1] not in ids:
+                if ids(text[end - 1]) is None:
                     last[end], begin[end] = -1, end - 1
         path, end = [], len(text)
         while end:
