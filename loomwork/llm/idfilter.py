@@ -10,15 +10,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 25  # 4 MB
 
 
-def key_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """Set one bit for every non-null long in `key`; the driver receives at most BITS / 32 numbers."""
-    slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BITS))
+def key_filter(keys: DataFrame, key: str, slot: Column | None = None) -> np.ndarray:
+    """Set one bit for every non-null long in `key`; the driver receives at most BITS / 32 numbers.
+
+    `slot` is the bit of a key, from 0 to BITS - 1. Only filters with the default work with `maybe_in`.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BITS)) if slot is None else slot
     words = (
         keys.where(F.col(key).isNotNull())
         .select(slot.alias("slot"))

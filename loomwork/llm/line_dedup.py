@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.idfilter import key_filter, maybe_in
+from loomwork.llm.idfilter import BITS, key_filter, maybe_in
 from loomwork.llm.scan import blocks, mix, span_hashes, word_spans
 
 SLOTS, PARTS = 1 << 20, 64  # words are counted in a table of fixed size; words that share a slot count together
@@ -57,12 +57,14 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
-def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray | None) -> DataFrame:
+def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray | None, asked: np.ndarray | None = None) -> DataFrame:
     """Every line with at least `least` different words: id, twin, line, klass (equal for equal word sets).
 
     With the words' `levels` also n (different words), rarest (hashes of the words it offers) and a sketch of 128 bits.
+    With a filter of `asked` words, words outside it are offered as 0, and lines that have none inside it are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
+    wanted = docs.sparkSession.sparkContext.broadcast(asked)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in blocks(batches):
@@ -91,33 +93,44 @@ def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray
                 n = sizes[keep]
                 offered = n - np.ceil(similarity * n - 1e-9).astype(int) + 1
                 at = np.repeat(runs[keep] - np.cumsum(offered) + offered, offered) + np.arange(offered.sum())
-                rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(offered)), pa.int32()), pa.array((word[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                rare = np.maximum(word[at] >> np.uint64(32), np.uint64(1)).astype(np.uint32)  # 0 means none
+                if asked is not None:
+                    slot = rare & np.uint32(BITS - 1)
+                    rare = np.where((wanted.value[slot >> 5] >> (slot & 31)) & 1, rare, np.uint32(0))
+                ends = np.cumsum(offered)
+                some = np.add.reduceat(rare > 0, ends - offered, dtype=int) > 0 if len(ends) else np.zeros(0, bool)
+                rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(rare.view(np.int32)))
                 bit = np.uint64(1) << (word >> np.uint64(20) & np.uint64(63))
                 # Half the sketch is enough for short lines; the other stays zero and takes no room. A long line's
                 # halves add up to the sketch that a short one has.
                 half = (word >> np.uint64(26) & np.uint64(1)).astype(bool) & np.repeat(sizes > SHORT, sizes)
                 sketch = [np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), runs)[keep].view(np.int64) for side in (False, True)]
                 columns |= {"n": pa.array(n.astype(np.int32)), "rarest": rare, "low": pa.array(sketch[0]), "high": pa.array(sketch[1])}
-            yield pa.RecordBatch.from_pydict(columns)
+            found = pa.RecordBatch.from_pydict(columns)
+            yield found if asked is None else found.filter(pa.array(some))
 
     more = "" if levels is None else ", n int, rarest array<int>, low long, high long"
     return docs.select("id", "twin", "text").mapInArrow(scan, f"id long, twin long, line int, klass long{more}")
 
 
-def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataFrame:
-    """Pairs of classes (later, earlier) that may be similar: later, earlier, more.
+PLACE = "struct<id:long,line:int>"  # where a class's first line stands
 
-    `offers` has word, place, ask, id, line, klass, n, low, high. With a limit a class that asks stops at so many
-    candidates per word, and `more` tells that there may be others.
+
+def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataFrame:
+    """Pairs of places (later, earlier) whose lines may be similar, and `more`.
+
+    `firsts` has id, line, n, rarest, low, high and, if only some lines look for partners, ask. With a limit a line stops
+    at so many candidates per word, and `more` tells that there may be others. Offers are by far the most rows to be
+    shuffled, so they carry no class hash: the place is enough to find the class again.
     """
     share = similarity / (1 + similarity)
 
     def look_back(rows: pa.Table) -> pa.RecordBatch:
-        word, klass, n, place, ask = (rows[c].to_numpy() for c in ("word", "klass", "n", "place", "ask"))
+        word, n, place = (rows[c].to_numpy() for c in ("word", "n", "place"))
         low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low", "high"))
         begin = np.maximum.accumulate(np.where(np.concatenate([[True], word[1:] != word[:-1]]), np.arange(len(word)), 0))
         found, count = [], np.zeros(len(word), np.int32)
-        active, gap = np.flatnonzero(ask), 1
+        active, gap = np.flatnonzero(rows["ask"].to_numpy()) if "ask" in rows.column_names else np.arange(len(word)), 1
         while len(active := active[active - gap >= begin[active]]):
             other = active - gap
             short, long = np.minimum(n[active], n[other]), np.maximum(n[active], n[other])
@@ -136,7 +149,9 @@ def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataF
             gap += 1
         later, earlier = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
         more = count[later] >= limit if limit is not None else np.zeros(len(later), bool)
-        return pa.RecordBatch.from_arrays([pa.array(klass[later]), pa.array(klass[earlier]), pa.array(more)], ["later", "earlier", "more"])
+        ids, lines = rows["id"].to_numpy(), rows["line"].to_numpy()
+        places = [pa.StructArray.from_arrays([pa.array(ids[x]), pa.array(lines[x])], ["id", "line"]) for x in (later, earlier)]
+        return pa.RecordBatch.from_arrays([*places, pa.array(more)], ["later", "earlier", "more"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -152,25 +167,36 @@ def candidates(offers: DataFrame, similarity: float, limit: int | None) -> DataF
         if held:
             yield look_back(pa.Table.from_batches(held))
 
-    rows = offers.repartition("word").sortWithinPartitions("word", "id", "line", "klass").drop("id", "line")
-    return rows.mapInArrow(link, "later long, earlier long, more boolean").groupBy("later", "earlier").agg(F.max("more").alias("more"))
+    asks = ["ask"] if "ask" in firsts.columns else []
+    offers = firsts.select("id", "line", "n", "low", "high", *asks, F.posexplode("rarest").alias("place", "word")).where("word <> 0")
+    rows = offers.repartition("word").sortWithinPartitions("word", "id", "line", "low", "high")
+    pairs = rows.mapInArrow(link, f"later {PLACE}, earlier {PLACE}, more boolean")
+    return pairs.groupBy("later", "earlier").agg(F.max("more").alias("more"))
 
 
 def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Classes (klass) that are similar to an earlier one, by the full word sets of the classes' first lines."""
-    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("klass")).distinct()
-    wanted = classes.join(ends, "klass").groupBy("id", "twin").agg(F.collect_list(F.struct("line", "klass")).alias("lines")).checkpoint()
+    """Classes (klass) that are similar to an earlier one, by the full word sets of the classes' first lines.
+
+    Where texts share a doc_id, a place stands for the lines of them all, and each is compared.
+    """
+    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).select("place.*").distinct()
+    wanted = classes.join(ends, ["id", "line"]).groupBy("id", "twin").agg(F.collect_list(F.struct("line", "klass")).alias("lines")).checkpoint()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in blocks(batches):
             word, line, first = line_words(data, bounds)
-            classes, words = [], []
-            for base, lines in zip(first.tolist(), batch.column("lines").to_pylist()):
-                for asked in lines:
+            text, lines, classes, words = [], [], [], []
+            for row, (base, listed) in enumerate(zip(first.tolist(), batch.column("lines").to_pylist())):
+                for asked in listed:
                     a, b = np.searchsorted(line, [base + asked["line"], base + asked["line"] + 1])
+                    text.append(row)
+                    lines.append(asked["line"])
                     classes.append(asked["klass"])
                     words.append(np.unique(word[a:b]).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), pa.array(words, pa.binary())], ["klass", "words"])
+            text = pa.array(text, pa.int64())
+            place = pa.StructArray.from_arrays([batch.column("id").take(text), pa.array(lines, pa.int32())], ["id", "line"])
+            columns = [place, batch.column("twin").take(text), pa.array(classes, pa.int64()), pa.array(words, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "twin", "klass", "words"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,31 +205,35 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: fl
                 x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 common = len(np.intersect1d(x, y, True))
                 alike.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
-            yield batch.select(["later"]).filter(pa.array(alike, pa.bool_())).rename_columns(["klass"])
+            yield batch.select(["klass"]).filter(pa.array(alike, pa.bool_()))
 
     texts = maybe_in(docs.select("id", "twin", "text"), "twin", key_filter(wanted, "twin")).dropDuplicates(["id", "twin"])
-    sets = texts.join(wanted, ["id", "twin"]).select("text", "lines").mapInArrow(read, "klass long, words binary")
-    sides = pairs.join(sets.select(F.col("klass").alias("later"), F.col("words").alias("a")), "later")
-    sides = sides.join(sets.select(F.col("klass").alias("earlier"), F.col("words").alias("b")), "earlier")
-    return sides.select("later", "a", "b").mapInArrow(compare, "klass long").distinct()
+    sets = texts.join(wanted, ["id", "twin"]).select("id", "twin", "text", "lines").mapInArrow(read, f"place {PLACE}, twin long, klass long, words binary")
+    sides = pairs.join(sets.select(F.col("place").alias("later"), "klass", F.col("twin").alias("twin_a"), F.col("words").alias("a")), "later")
+    sides = sides.join(sets.select(F.col("place").alias("earlier"), F.col("twin").alias("twin_b"), F.col("words").alias("b")), "earlier")
+    before = F.struct("earlier.id", "twin_b", "earlier.line") < F.struct("later.id", "twin_a", "later.line")
+    return sides.where(before).select("klass", "a", "b").mapInArrow(compare, "klass long").distinct()
 
 
 def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
     """Line numbers to remove from each text with any: id, twin, removed."""
     first = F.min(F.struct("id", "twin", "line")).alias("first")
     classes = line_sets(docs, least, similarity, None).groupBy("klass").agg(first).select("klass", "first.*").checkpoint()
+    levels = word_counts(docs)
     # Reading the texts once more takes less than keeping every line's words. Equal sets offer the same words.
     first = F.min(F.struct("id", "twin", "line", "n", "low", "high", "rarest")).alias("first")
-    offers = line_sets(docs, least, similarity, word_counts(docs)).groupBy("klass").agg(first).select("klass", "first.*").drop("twin")
-    offers = offers.select("*", F.posexplode("rarest").alias("place", "word"), F.lit(True).alias("ask")).drop("rarest")
-    pairs = candidates(offers, similarity, FIRST).checkpoint()
+    firsts = line_sets(docs, least, similarity, levels).groupBy("klass").agg(first).select("first.*")
+    pairs = candidates(firsts, similarity, FIRST).checkpoint()
     similar = verify(pairs, classes, docs, similarity).checkpoint()
     # Lines that had more candidates than were looked at, none of them similar, are compared with all of them.
-    unsure = pairs.where("more").select("later").distinct().join(similar.withColumnRenamed("klass", "later"), "later", "left_anti").checkpoint()
+    unsure = classes.join(pairs.where("more").select("later.*").distinct(), ["id", "line"]).join(similar, "klass", "left_anti").checkpoint()
     if not unsure.isEmpty():
-        asking = offers.drop("ask").join(unsure.select(F.col("later").alias("klass"), F.lit(True).alias("ask")), "klass", "left")
-        others = candidates(asking.withColumn("ask", F.coalesce("ask", F.lit(False))), similarity, None)
-        similar = similar.unionByName(verify(others.join(pairs, ["later", "earlier"], "left_anti").checkpoint(), classes, docs, similarity)).distinct()
+        asking = line_sets(maybe_in(docs, "twin", key_filter(unsure, "twin")), least, similarity, levels).join(unsure.select("klass"), "klass", "left_semi")
+        words = key_filter(asking.select(F.explode("rarest").alias("word")), "word", F.pmod("word", F.lit(BITS)))
+        firsts = line_sets(docs, least, similarity, levels, words).groupBy("klass").agg(first).select("klass", "first.*")
+        firsts = firsts.join(unsure.select("klass", F.lit(True).alias("ask")), "klass", "left").withColumn("ask", F.coalesce("ask", F.lit(False)))
+        others = candidates(firsts, similarity, None).join(pairs, ["later", "earlier"], "left_anti").checkpoint()
+        similar = similar.unionByName(verify(others, classes, docs, similarity)).distinct()
     kept = classes.join(similar, "klass", "left_anti").select("id", "twin", "line", F.lit(True).alias("stays"))
     lines = line_sets(docs, least, similarity, None).select("id", "twin", "line").distinct().join(kept, ["id", "twin", "line"], "left")
     return lines.where("stays is null").groupBy("id", "twin").agg(F.sort_array(F.collect_list("line")).alias("removed"))
