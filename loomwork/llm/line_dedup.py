@@ -113,11 +113,12 @@ def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray
     return docs.select("id", "twin", "text").mapInArrow(scan, f"id long, twin long, line int, klass long{more}")
 
 
+HASH_BYTES = 5  # of each word that are compared when two lines are verified
 PLACE = "struct<id:long,line:int>"  # where a class's first line stands
 
 
 def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataFrame:
-    """Pairs of places (later, earlier) whose lines may be similar, and `more`.
+    """Pairs of places (later, earlier) whose lines may be similar, how alike their sketches are, and `more`.
 
     `firsts` has id, line, n, rarest, low, high and, if only some lines look for partners, ask. With a limit a line stops
     at so many candidates per word, and `more` tells that there may be others. Offers are by far the most rows to be
@@ -126,7 +127,8 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
     share = similarity / (1 + similarity)
 
     def look_back(rows: pa.Table) -> pa.RecordBatch:
-        word, n, place = (rows[c].to_numpy() for c in ("word", "n", "place"))
+        word, shape = rows["word"].to_numpy(), rows["shape"].to_numpy()
+        n, place = shape >> 16, shape & 65535
         low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low", "high"))
         begin = np.maximum.accumulate(np.where(np.concatenate([[True], word[1:] != word[:-1]]), np.arange(len(word)), 0))
         found, count = [], np.zeros(len(word), np.int32)
@@ -141,17 +143,18 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
             split = np.minimum(n[now], n[other]) > SHORT
             a, b = low[now] ^ low[other], high[now] ^ high[other]
             differ = np.where(split, np.bitwise_count(a).astype(int) + np.bitwise_count(b), np.bitwise_count(a ^ b))
-            fits = (possible >= needed) & ((n[now] + n[other] - differ) // 2 >= needed)
-            found.append((now[fits], other[fits]))
+            common = (n[now] + n[other] - differ) // 2
+            fits = (possible >= needed) & (common >= needed)
+            found.append((now[fits], other[fits], (common / (n[now] + n[other] - common))[fits]))
             if limit is not None:
                 count[now[fits]] += 1
                 active = active[count[active] < limit]
             gap += 1
-        later, earlier = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
+        later, earlier, alike = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         more = count[later] >= limit if limit is not None else np.zeros(len(later), bool)
         ids, lines = rows["id"].to_numpy(), rows["line"].to_numpy()
         places = [pa.StructArray.from_arrays([pa.array(ids[x]), pa.array(lines[x])], ["id", "line"]) for x in (later, earlier)]
-        return pa.RecordBatch.from_arrays([*places, pa.array(more)], ["later", "earlier", "more"])
+        return pa.RecordBatch.from_arrays([*places, pa.array(alike.astype(np.float32)), pa.array(more)], ["later", "earlier", "alike", "more"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -169,13 +172,16 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
 
     asks = ["ask"] if "ask" in firsts.columns else []
     offers = firsts.select("id", "line", "n", "low", "high", *asks, F.posexplode("rarest").alias("place", "word")).where("word <> 0")
+    # A place beyond 65535 may count as that one: the filter on places then only lets more through.
+    shape = F.col("n").cast("long") * 65536 + F.least("place", F.lit(65535))
+    offers = offers.select("word", shape.alias("shape"), "id", "line", "low", "high", *asks)
     rows = offers.repartition("word").sortWithinPartitions("word", "id", "line", "low", "high")
-    pairs = rows.mapInArrow(link, f"later {PLACE}, earlier {PLACE}, more boolean")
-    return pairs.groupBy("later", "earlier").agg(F.max("more").alias("more"))
+    pairs = rows.mapInArrow(link, f"later {PLACE}, earlier {PLACE}, alike float, more boolean")
+    return pairs.groupBy("later", "earlier").agg(F.max("alike").alias("alike"), F.max("more").alias("more"))
 
 
 def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Classes (klass) that are similar to an earlier one, by the full word sets of the classes' first lines.
+    """For the later class of each pair whether it is similar to the earlier one, by their full word sets: klass, later, similar.
 
     Where texts share a doc_id, a place stands for the lines of them all, and each is compared.
     """
@@ -192,27 +198,43 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: fl
                     text.append(row)
                     lines.append(asked["line"])
                     classes.append(asked["klass"])
-                    words.append(np.unique(word[a:b]).tobytes())
+                    hashes = np.unique(word[a:b] & np.uint64((1 << 8 * HASH_BYTES) - 1))
+                    words.append(hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes())
             text = pa.array(text, pa.int64())
             place = pa.StructArray.from_arrays([batch.column("id").take(text), pa.array(lines, pa.int32())], ["id", "line"])
             columns = [place, batch.column("twin").take(text), pa.array(classes, pa.int64()), pa.array(words, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["place", "twin", "klass", "words"])
 
+    def hashes(words: bytes) -> np.ndarray:
+        whole = np.zeros((len(words) // HASH_BYTES, 8), np.uint8)
+        whole[:, :HASH_BYTES] = np.frombuffer(words, np.uint8).reshape(-1, HASH_BYTES)
+        return whole.view(np.uint64)[:, 0]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = []
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            similar = []
+            for before, a, b in zip(*(batch.column(c).to_pylist() for c in ("before", "a", "b"))):
+                x, y = hashes(a), hashes(b)
                 common = len(np.intersect1d(x, y, True))
-                alike.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
-            yield batch.select(["klass"]).filter(pa.array(alike, pa.bool_()))
+                similar.append(before and common >= similarity * (len(x) + len(y) - common) - 1e-9)
+            yield pa.RecordBatch.from_arrays([batch.column("klass"), batch.column("later"), pa.array(similar, pa.bool_())], ["klass", "later", "similar"])
 
     texts = maybe_in(docs.select("id", "twin", "text"), "twin", key_filter(wanted, "twin")).dropDuplicates(["id", "twin"])
     sets = texts.join(wanted, ["id", "twin"]).select("id", "twin", "text", "lines").mapInArrow(read, f"place {PLACE}, twin long, klass long, words binary")
     sides = pairs.join(sets.select(F.col("place").alias("later"), "klass", F.col("twin").alias("twin_a"), F.col("words").alias("a")), "later")
     sides = sides.join(sets.select(F.col("place").alias("earlier"), F.col("twin").alias("twin_b"), F.col("words").alias("b")), "earlier")
     before = F.struct("earlier.id", "twin_b", "earlier.line") < F.struct("later.id", "twin_a", "later.line")
-    return sides.where(before).select("klass", "a", "b").mapInArrow(compare, "klass long").distinct()
+    judged = sides.select("klass", "later", before.alias("before"), "a", "b").mapInArrow(compare, f"klass long, later {PLACE}, similar boolean")
+    return judged.groupBy("klass", "later").agg(F.max("similar").alias("similar"))
+
+
+def similar_classes(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Classes (klass) that are similar to an earlier one. Each tries its likeliest partner first and, if that fails, all others."""
+    likely = pairs.groupBy("later").agg(F.max_by("earlier", F.struct("alike", "earlier")).alias("earlier")).checkpoint()
+    judged = verify(likely, classes, docs, similarity).checkpoint()
+    failed = judged.where("not similar").select("later").distinct()
+    rest = pairs.select("later", "earlier").join(failed, "later", "left_semi").join(likely, ["later", "earlier"], "left_anti").checkpoint()
+    return judged.unionByName(verify(rest, classes, docs, similarity)).where("similar").select("klass").distinct()
 
 
 def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
@@ -224,7 +246,7 @@ def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
     first = F.min(F.struct("id", "twin", "line", "n", "low", "high", "rarest")).alias("first")
     firsts = line_sets(docs, least, similarity, levels).groupBy("klass").agg(first).select("first.*")
     pairs = candidates(firsts, similarity, FIRST).checkpoint()
-    similar = verify(pairs, classes, docs, similarity).checkpoint()
+    similar = similar_classes(pairs, classes, docs, similarity).checkpoint()
     # Lines that had more candidates than were looked at, none of them similar, are compared with all of them.
     unsure = classes.join(pairs.where("more").select("later.*").distinct(), ["id", "line"]).join(similar, "klass", "left_anti").checkpoint()
     if not unsure.isEmpty():
@@ -233,7 +255,7 @@ def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
         firsts = line_sets(docs, least, similarity, levels, words).groupBy("klass").agg(first).select("klass", "first.*")
         firsts = firsts.join(unsure.select("klass", F.lit(True).alias("ask")), "klass", "left").withColumn("ask", F.coalesce("ask", F.lit(False)))
         others = candidates(firsts, similarity, None).join(pairs, ["later", "earlier"], "left_anti").checkpoint()
-        similar = similar.unionByName(verify(others, classes, docs, similarity)).distinct()
+        similar = similar.unionByName(similar_classes(others, classes, docs, similarity)).distinct()
     kept = classes.join(similar, "klass", "left_anti").select("id", "twin", "line", F.lit(True).alias("stays"))
     lines = line_sets(docs, least, similarity, None).select("id", "twin", "line").distinct().join(kept, ["id", "twin", "line"], "left")
     return lines.where("stays is null").groupBy("id", "twin").agg(F.sort_array(F.collect_list("line")).alias("removed"))
