@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20  # texts are hashed in blocks of about this size; one longer text makes a block of its own
+BLOCK_BYTES = 1 << 19  # texts are hashed in blocks of about this size; one longer text makes a block of its own
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _tables: dict[int, np.ndarray] = {}
