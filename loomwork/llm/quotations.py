@@ -39,17 +39,23 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def threads(links: DataFrame) -> DataFrame:
-    """Follow reply_to to each message's first ancestor: conv_id, turn, thread, depth. Steps double on each pass."""
-    paths = links.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth"))
-    paths, moving = paths.checkpoint(), True
-    while moving:
-        above = paths.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        paths = paths.join(above, ["conv_id", "thread"]).select(
-            "conv_id", "turn", F.col("up").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")
+    """Follow reply_to to each message's first ancestor: conv_id, turn, thread, depth.
+
+    Steps double on each pass, and messages that have arrived take no further part.
+    """
+    first = F.col("reply_to").isNull()
+    paths = links.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.when(first, 0).otherwise(1).alias("depth"), first.alias("arrived"))
+    paths = paths.checkpoint()
+    done, moving = paths.where("arrived"), paths.where("not arrived")
+    while not moving.isEmpty():
+        above = done.unionByName(moving).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"), F.col("arrived").alias("ends")
+        )
+        moved = moving.join(above, ["conv_id", "thread"]).select(
+            "conv_id", "turn", F.col("up").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("arrived")
         ).checkpoint()
-        moving = not paths.where("moved").isEmpty()
-        paths = paths.drop("moved")
-    return paths
+        done, moving = done.unionByName(moved.where("arrived")), moved.where("not arrived")
+    return done.drop("arrived")
 
 
 def reply_conversations(messages: DataFrame) -> DataFrame:
