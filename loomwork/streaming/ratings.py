@@ -133,8 +133,9 @@ def start_daily_counts(spark: SparkSession, stream: DataFrame, root: str, availa
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ratings.valid_rows(batch).withColumn("rated_month", ratings.utc_month(F.col("timestamp")))
-        added = append_new_events(spark, valid, events_path, "rated_month", "STRING")
-        months = [r[0] for r in added.select("rated_month").distinct().collect()]
+        append_new_events(spark, valid, events_path, "rated_month", "STRING")
+        # All months of the batch, not only those with new events: a replay finds its events stored, but maybe not counted.
+        months = [r[0] for r in valid.select("rated_month").distinct().collect()]
         if not months:
             return
         stored = (

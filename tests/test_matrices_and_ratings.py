@@ -150,3 +150,20 @@ def test_streams_survive_restart_and_equal_batch(spark, data_root):
     expected_events = ratings.with_event_time(ratings.events(raw)).select(*stream_jobs.EVENT_COLUMNS)
     got_events = stream_jobs.read_ingested(spark, os.path.join(out, "ingest"))
     assert got_events.exceptAll(expected_events).count() == 0 and expected_events.exceptAll(got_events).count() == 0
+
+
+def test_daily_counts_survive_a_stop_between_writes(spark, data_root, tmp_path, monkeypatch):
+    def counts(root):
+        stream = stream_jobs.rating_stream(spark, os.path.join(data_root, "sf0.001"), "film_ratings.parquet")
+        stream_jobs.start_daily_counts(spark, stream, str(root))
+        return sorted(map(tuple, stream_jobs.read_daily_counts(spark, str(root)).collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the counts were written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream_jobs, "_overwrite_partitions", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            counts(tmp_path / "stopped")
+    resumed = counts(tmp_path / "stopped")
+    assert resumed and resumed == counts(tmp_path / "clean")
