@@ -10,6 +10,8 @@ literals. Only d x d numbers ever reach the driver.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,11 +114,9 @@ def _partial_gram(width: int):
             n += rows
             sums += x.sum(axis=0)
             g += x.T @ x
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([n], pa.int64()), pa.array([sums.tolist()], pa.list_(pa.float64())),
-             pa.array([g.ravel().tolist()], pa.list_(pa.float64()))],
-            names=["n", "s", "g"],
-        )
+        if n:
+            columns = [pa.array(range(width), pa.int32()), pa.array([n] * width, pa.int64()), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(g.tolist(), pa.list_(pa.float64()))], ["i", "n", "s", "g"])
 
     return fn
 
@@ -124,17 +124,16 @@ def _partial_gram(width: int):
 def gram_matrix(rows: DataFrame, width: int, vector: str = "features", centre: bool = False):
     """(G, n, means): G = A^T A, or the sample covariance when ``centre``.
 
-    One pass: every task returns its row count, column sums and d x d partial Gram matrix; the driver
-    adds one small row per partition.
+    One pass: every task sums its rows into a partial Gram matrix. The partial matrices are added on the
+    executors, row by row, and the driver receives the d rows of the result.
     """
-    parts = (
-        rows.select(F.col(vector).cast("array<double>").alias("x"))
-        .mapInArrow(_partial_gram(width), "n bigint, s array<double>, g array<double>")
-        .collect()
+    parts = rows.select(F.col(vector).cast("array<double>").alias("x")).mapInArrow(
+        _partial_gram(width), "i int, n bigint, s double, g array<double>"
     )
-    n = int(sum(r["n"] for r in parts))
-    sums = np.sum([np.array(r["s"]) for r in parts], axis=0) if parts else np.zeros(width)
-    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(width, width) if parts else np.zeros((width, width))
+    added = vector_to_array(Summarizer.sum(array_to_vector("g")))
+    n, sums, g = 0, np.zeros(width), np.zeros((width, width))
+    for row in parts.groupBy("i").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), added.alias("g")).collect():
+        n, sums[row["i"]], g[row["i"]] = row["n"], row["s"], row["g"]
     means = sums / n if n else sums
     if centre:
         g = (g - n * np.outer(means, means)) / (n - 1) if n > 1 else np.full((width, width), np.nan)

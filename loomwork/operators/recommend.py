@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.hashing import hash_fraction, pair_key
+from loomwork.operators.ordered import dense_index
+from loomwork.session import checkpoint_dir
 
 ALS_RANK = 10
 ALS_ITERATIONS = 5
@@ -30,9 +32,17 @@ USER_BLOCK = 512
 ITEM_BLOCK = 4096
 
 
+@dataclass
+class Factors:
+    """Factor vectors of a fitted model: ``id`` (bigint) and ``features`` (array<float>) of every viewer and film."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
 @dataclass
 class FittedFactors:
-    model: ALSModel
+    model: Factors
     train: DataFrame
     test: DataFrame
 
@@ -44,8 +54,13 @@ def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED, train_weight: floa
     return tagged.where(F.col("u") < train_weight).drop("u"), tagged.where(F.col("u") >= train_weight).drop("u")
 
 
-def fit_als(train: DataFrame, implicit: bool = False) -> ALSModel:
-    """Fit ALS; ids must fit in 32-bit integers, which ALS requires."""
+def fit_als(train: DataFrame, implicit: bool = False) -> Factors:
+    """Fit ALS on ``user_id``, ``movie_id``, ``rating``.
+
+    ALS takes 32-bit ids, so viewers and films are numbered 0, 1, 2, ... for the fit and get their own ids
+    back after it.
+    """
+    users, items = dense_index(train, "user_id", "uid"), dense_index(train, "movie_id", "iid")
     als = ALS(
         rank=ALS_RANK,
         maxIter=ALS_ITERATIONS,
@@ -58,33 +73,39 @@ def fit_als(train: DataFrame, implicit: bool = False) -> ALSModel:
         ratingCol="rating",
         coldStartStrategy="nan",
     )
-    data = train.select(
-        F.col("user_id").cast("int").alias("uid"), F.col("movie_id").cast("int").alias("iid"), "rating"
+    model = als.fit(train.join(users, "user_id").join(items, "movie_id").select("uid", "iid", "rating"))
+
+    def own_ids(factors: DataFrame, numbers: DataFrame, own: str, number: str) -> DataFrame:
+        named = factors.withColumnRenamed("id", number).join(numbers, number)
+        return named.select(F.col(own).cast("bigint").alias("id"), "features")
+
+    return Factors(
+        own_ids(model.userFactors, users, "user_id", "uid"), own_ids(model.itemFactors, items, "movie_id", "iid")
     )
-    return als.fit(data)
 
 
 def fit_recommender(ratings: DataFrame, implicit: bool = False) -> FittedFactors:
     # Both sides of the split come from one typed and deduplicated set of ratings.
-    train, test = split_ratings(ratings.select("user_id", "movie_id", "rating").cache())
+    checkpoint_dir(ratings.sparkSession)
+    train, test = split_ratings(ratings.select("user_id", "movie_id", "rating").checkpoint())
     return FittedFactors(fit_als(train, implicit), train, test)
 
 
-def factor_tables(model: ALSModel) -> DataFrame:
+def factor_tables(model: Factors) -> DataFrame:
     """``side`` ('user' or 'item'), ``id``, ``features`` (array<float>) of a fitted model."""
-    users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
-    items = model.itemFactors.select(F.lit("item").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
+    users = model.userFactors.select(F.lit("user").alias("side"), "id", "features")
+    items = model.itemFactors.select(F.lit("item").alias("side"), "id", "features")
     return users.unionByName(items)
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict_pairs(model: Factors, pairs: DataFrame) -> DataFrame:
     """Add ``prediction``: dot product of the pair's factors, null when either is unknown.
 
     Implemented as two equi-joins to the factor tables, so Spark picks broadcast or sort-merge joins by
     the tables' measured sizes.
     """
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("uf"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), F.col("features").alias("vf"))
+    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
+    items = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").alias("vf"))
     joined = pairs.join(users, "user_id", "left").join(items, "movie_id", "left")
     dot = F.aggregate(F.zip_with("uf", "vf", lambda a, b: a * b), F.lit(0.0).cast("float"), lambda acc, v: acc + v)
     return joined.withColumn("prediction", F.when(F.col("uf").isNotNull() & F.col("vf").isNotNull(), dot)).drop(
@@ -108,7 +129,7 @@ def rmse_report(fitted: FittedFactors) -> DataFrame:
     )
 
 
-def top_k(model: ALSModel, k: int = TOP_K) -> DataFrame:
+def top_k(model: Factors, k: int = TOP_K) -> DataFrame:
     """Each user's ``k`` best films by predicted score, rank 1 to k; equal scores go to the smaller id.
 
     Blocks of users are scored against blocks of films. Each pair of blocks keeps a user's k best films by score, then

@@ -91,6 +91,20 @@ def test_current_ratings_rules(spark):
     assert ratings.events(raw).count() == 3
 
 
+def test_ids_beyond_32_bits_keep_their_own_factors(spark):
+    far = 2**33
+    rows = [(far + u, -far - i, float(1 + (u * i) % 5)) for u in range(12) for i in range(9)]
+    current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    fitted = recommend.fit_recommender(current)
+    train = fitted.train.collect()
+    found = recommend.factor_tables(fitted.model).collect()
+    assert {r.id for r in found if r.side == "user"} == {r.user_id for r in train}
+    assert {r.id for r in found if r.side == "item"} == {r.movie_id for r in train}
+    assert len(found) == len({(r.side, r.id) for r in found})
+    scored = recommend.predict_pairs(fitted.model, fitted.train).collect()
+    assert np.sqrt(np.mean([(r.prediction - r.rating) ** 2 for r in scored])) < 0.5
+
+
 def test_als_predictions_and_top_k_match_factors(spark):
     rng = np.random.default_rng(4)
     users, items = rng.random((30, 2)), rng.random((12, 2))
