@@ -12,6 +12,7 @@ import itertools
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -40,28 +41,33 @@ class PieceTransducer:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
         self.names = {i: piece for piece, i in self.ids.items()}
-        # The longest piece with a given ending of three characters, so that few arcs are tried at each position.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         # A text is cut where no piece reaches across: before a mark, unless a piece has one inside, and around
         # characters that are only ever pieces of their own.
         joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
         inside = any(MARK in piece.lstrip(MARK) for piece in self.ids)
         letters = "".join(re.escape(c) for c in sorted(joined - (set() if inside else {MARK})))
         self.cut = re.compile(f"{MARK}*[{letters}]+|{MARK}+|." if letters else ".", re.DOTALL).findall
+        # The lexicon's arcs. A character that only longer pieces have is an arc of its bytes.
+        lexicon = ahocorasick.Automaton()
+        for c in joined:
+            lexicon.add_word(c, (-1, 1))
+        for piece, i in self.ids.items():
+            lexicon.add_word(piece, (i, len(piece)))
+        lexicon.make_automaton()
+        self.arcs = lexicon.iter
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, best first and leftmost among equals, until no merge is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            joins = [(-self.scores.get(a + b, float("-inf")), k) for k, (a, b) in enumerate(itertools.pairwise(parts))]
-            cost, k = min(joins)
-            if cost == float("inf"):
-                break
+        parts, score, never = list(text), self.scores.get, float("-inf")
+        joins = [score(a + b, never) for a, b in itertools.pairwise(parts)]
+        while joins and (best := max(joins)) > never:
+            k = joins.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joins[k]
+            for i in range(max(0, k - 1), min(k + 1, len(joins))):
+                joins[i] = score(parts[i] + parts[i + 1], never)
         return parts
 
     def follows(self, left: int, right: int) -> bool:
@@ -74,23 +80,21 @@ class PieceTransducer:
         return fits
 
     def shortest_path(self, text: str) -> list[int]:
-        """Ids along the path of finite weight through a normalised text.
+        """Ids along the path of finite weight through a part of a normalised text.
 
-        Every prefix has one such path, so a position needs only its last piece: (first character, id), or the bytes of a
-        character without a piece.
+        Every prefix has one such path, so a position needs only its last piece, or -1 for the bytes of a character. Arcs
+        come by their ends, the longest first.
         """
-        ids, follows, reach = self.ids.get, self.follows, self.reach.get
+        if len(text) == 1:
+            return [self.ids[text]] if text in self.ids else [self.byte_ids[b] for b in text.encode()]
+        pairs, follows = self.pairs.get, self.follows
         last: list[int | None] = [-1] + [None] * len(text)
         begin = [0] * (len(text) + 1)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - reach(text[max(0, end - 3) : end], 2)), end):
-                piece = ids(text[start:end])
-                if piece is not None and (before := last[start]) is not None and (before < 0 or follows(before, piece)):
-                    last[end], begin[end] = piece, start
-                    break
-            else:
-                if ids(text[end - 1]) is None:
-                    last[end], begin[end] = -1, end - 1
+        for at, (piece, size) in self.arcs(text):
+            end = at + 1
+            if last[end] is None and (before := last[end - size]) is not None:
+                if before < 0 or piece < 0 or (fits := pairs((before, piece))) or (fits is None and follows(before, piece)):
+                    last[end], begin[end] = piece, end - size
         path, end = [], len(text)
         while end:
             if last[end] == -1:
