@@ -94,6 +94,8 @@ def line_sets(docs: DataFrame, least: int, similarity: float, levels: np.ndarray
                 offered = n - np.ceil(similarity * n - 1e-9).astype(int) + 1
                 at = np.repeat(runs[keep] - np.cumsum(offered) + offered, offered) + np.arange(offered.sum())
                 rare = np.maximum(word[at] >> np.uint64(32), np.uint64(1)).astype(np.uint32)  # 0 means none
+                # One word more or less already makes a very short line too different: only equal sets match it.
+                rare[np.repeat(n < similarity * (n + 1) - 1e-9, offered)] = 0
                 if asked is not None:
                     slot = rare & np.uint32(BITS - 1)
                     rare = np.where((wanted.value[slot >> 5] >> (slot & 31)) & 1, rare, np.uint32(0))
@@ -268,14 +270,14 @@ def with_keys(docs: DataFrame) -> DataFrame:
     return keyed.withColumn("twin", F.xxhash64("text"))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.75, least: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.75, least: int = 1) -> DataFrame:
     """Find the lines whose word sets have a Jaccard similarity of at least `similarity` to an earlier line.
 
     `docs` needs doc_id and text; other columns are ignored. Earlier means in a document with a smaller doc_id or further
-    up in the same one; lines that are removed themselves count too. Lines with fewer than `least` different words say too
-    little to be compared and stay. Returns one row per input row: doc_id, n_lines and removed (line numbers from 0). Null
-    and empty texts have nothing to remove. Rows without doc_id come last; rows that repeat a whole document count as that
-    one document.
+    up in the same one; lines that are removed themselves count too. Lines with fewer than `least` different words stay,
+    and so do blank ones. Returns one row per input row: doc_id, n_lines and removed (line numbers from 0). Null and empty
+    texts have nothing to remove. Rows without doc_id come last; rows that repeat a whole document count as that one
+    document.
     """
     docs = with_keys(docs.select("doc_id", "text"))
     sizes = docs.select("row.doc_id", "id", "twin", F.size(F.split("text", "\n")).alias("n_lines"))
@@ -283,7 +285,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.75, least: int = 5) ->
     return found.select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = 0.75, least: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.75, least: int = 1) -> DataFrame:
     """Return `docs` with the lines that `repeated_lines` finds taken out of `text`, and n_chars, if there, counted anew.
 
     A document goes if no word of it is left. All other rows and columns stay as they are.

@@ -19,7 +19,7 @@ def test_repeated_lines_match_brute_force(spark):
         gone = []
         for k, line in enumerate((text or "").split("\n")):
             words = set(WORD.findall(line))
-            if len(words) >= 5:
+            if words:
                 if any(len(words & x) >= 0.75 * len(words | x) for x in seen):
                     gone.append(k)
                 seen.append(words)
@@ -30,6 +30,12 @@ def test_repeated_lines_match_brute_force(spark):
     assert any(expected.values())
 
 
+def test_short_lines_are_compared(spark):
+    rows = [(1, "All rights reserved.\nRead more\na b c d"), (2, "Read more\nsomething new\n\nAll rights reserved."), (3, "more\na b c\nRead"), (4, "Read\nRead less")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed for r in found} == {1: [], 2: [0, 3], 3: [1], 4: [0]}
+
+
 def test_cut_documents_keep_their_columns(spark):
     docs = frame(spark)
     rest = without_repeated_lines(docs)
