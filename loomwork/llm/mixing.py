@@ -1,9 +1,9 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
-The slots of the schedule are points of the golden-ratio sequence. Each point falls into one source's share of the
-cumulative targets, so every stretch of the schedule holds the sources in nearly their target proportions. A source's
-documents are shuffled and laid end to end, the stream is cut into blocks of equally many words, and the source's
-n-th slot takes its n-th block, starting over when the stream ends.
+A source's documents are shuffled and laid end to end, and the stream is cut into blocks of equally many words. The source
+takes block after block, starting over when the stream ends, until it has exactly its target. Its blocks stand at equal
+distances over the whole schedule. Where between two of these steps they stand is a point of the golden-ratio sequence,
+another one for each source, so every stretch of the schedule holds the sources in nearly their target proportions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GOLDEN = 0.6180339887498949
-CELLS = 4096  # cells of the unit interval that match points with shares, and chunks of long running totals
-SLOTS = 1 << 18  # a small corpus gets about this many slots
+SLOTS = 1 << 18  # a small corpus is cut into about this many blocks
 BLOCK_WORDS = 4096  # blocks do not grow beyond this many words
 
 
@@ -29,7 +28,7 @@ def spread(seed: int) -> Column:
 def chunk_totals(rows: DataFrame, key: str, order: str, chunk: str, value: str) -> DataFrame:
     """Add `before`: the sum of `value` over earlier rows of the same key.
 
-    Rows are first summed per chunk of the order, so a key with most of the rows is still spread over CELLS tasks.
+    Rows are first summed per chunk of the order, so a key with most of the rows is still spread over many tasks.
     """
     earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     chunks = rows.groupBy(key, chunk).agg(F.sum(value).alias("_sum"))
@@ -57,27 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     # The level rises while sources fill up and falls after the last one that does.
     ranked = ranked.withColumn("_level", left / F.sum("_weight").over(others))
     target = F.least("_room", F.max("_level").over(every) * F.col("_weight"))
-    return ranked.select("key", "source_size", target.alias("target"))
-
-
-def schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """Slots of the mix: slot, key and turn (how many slots the source had before)."""
-    below = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy()
-    shares = targets.where("target > 0").withColumn("_all", F.sum("target").over(every))
-    shares = shares.withColumn("low", F.coalesce(F.sum("target").over(below), F.lit(0.0)) / F.col("_all"))
-    shares = shares.withColumn("high", F.col("low") + F.col("target") / F.col("_all")).checkpoint()
-    # A source misses its share by a few slots at most; what lies beyond its target is cut off by the caller.
-    total = shares.agg(F.max("_all")).first()[0] or 0.0
-    slots = int(total / block_words * 1.02) + 64 if total else 0
-    cells = F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS)))
-    shares = shares.select("key", "low", "high", F.explode(cells).alias("cell"))
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("point"))
-    points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
-    placed = points.join(shares, "cell").where("low <= point and point < high").select("slot", "key")
-    chunk = F.floor(F.col("slot") * CELLS / max(1, slots))
-    placed = placed.withColumn("_chunk", chunk).withColumn("_one", F.lit(1))
-    return chunk_totals(placed, "key", "slot", "_chunk", "_one").select("slot", "key", F.col("before").alias("turn"))
+    return ranked.select("key", "source_size", target.alias("target"), ((F.col("_rank") + 0.5) * GOLDEN % 1.0).alias("offset"))
 
 
 def mix_sources(
@@ -86,9 +65,9 @@ def mix_sources(
     """Plan a mix of `docs` (doc_id, source, text; other columns are ignored).
 
     Returns the documents (row, doc_id, size, source_size, target) and the slices that the mix takes, in schedule order:
-    slot, row, pass (0 the first time the source is read), first_word, n_words. `row` tells repeated doc_ids apart.
-    Sources are ordered by code point, null last; a null source is a source of its own. Null and blank texts have no
-    words and are never taken. The same documents give the same mix, however they are partitioned.
+    slot (from 0 to 1), row, pass (0 the first time the source is read), first_word, n_words. `row` tells repeated
+    doc_ids apart. Sources are ordered by code point, null last; a null source is a source of its own. Null and blank
+    texts have no words and are never taken. The same documents give the same mix, however they are partitioned.
     """
     sized = docs.select(
         F.col("doc_id"), F.struct(F.col("source").isNull().alias("missing"), F.col("source").alias("name")).alias("key"),
@@ -108,16 +87,16 @@ def mix_sources(
     pieces = laid.where("size > 0").withColumn("block", F.explode(F.expr(f"sequence(before div {block}, (before + size - 1) div {block})")))
     start = F.greatest("before", F.col("block") * block)
     pieces = pieces.select(
-        "key", "block", "row", "source_size", "target", (start - F.col("before")).alias("first_word"),
+        "block", "row", "source_size", "target", "offset", (start - F.col("before")).alias("first_word"),
         (F.least(ends, (F.col("block") + 1) * block) - start).alias("n_words"), start.alias("at"),
     )
-    blocks = targets.select("key", F.ceil(F.col("source_size") / block).alias("n_blocks"))
-    turns = schedule(targets, block).join(blocks, "key")
-    turns = turns.select("slot", "key", F.expr("turn % n_blocks").alias("block"), F.expr("turn div n_blocks").alias("pass"))
-    taken = pieces.join(turns, ["key", "block"])
     # The source's last slice ends where its target is reached.
-    left = F.round("target").cast("long") - F.col("pass") * F.col("source_size") - F.col("at")
-    taken = taken.withColumn("n_words", F.least("n_words", left)).where("n_words > 0")
+    goal, size = F.round("target").cast("long"), F.col("source_size")
+    taken = pieces.withColumn("goal", goal).withColumn("pass", F.explode(F.expr("sequence(0, greatest(0, goal - 1) div source_size)")))
+    taken = taken.withColumn("n_words", F.least("n_words", F.col("goal") - F.col("pass") * size - F.col("at"))).where("n_words > 0")
+    begin = F.col("block") * block
+    length = F.least(F.lit(block), size - begin, F.col("goal") - F.col("pass") * size - begin)
+    taken = taken.withColumn("slot", (F.col("pass") * size + begin + F.col("offset") * length) / F.col("goal"))
     return laid.select("row", "doc_id", "size", "source_size", "target"), taken.select("slot", "row", "pass", "first_word", "n_words")
 
 
@@ -141,6 +120,6 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), " ")
     mixed = rows.join(taken, "spread").withColumn("text", F.when(F.col("n_words") < count_words(F.col("text")), part).otherwise(F.col("text")))
-    mixed = mixed.repartitionByRange("slot").sortWithinPartitions("slot")
+    mixed = mixed.repartitionByRange("slot").sortWithinPartitions("slot", "spread")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return mixed.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

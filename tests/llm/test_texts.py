@@ -51,6 +51,22 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixture(frame(spark, [])).count() == 0
 
 
+def test_small_sources_reach_targets_beside_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 100)  # blocks of about 200 words, as in a large corpus
+    rows = [(k, "large", "word " * 500) for k in range(20)] + [(100 + k, f"small {k:02}", "word " * 15) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken, target = defaultdict(int), {}
+    for r in mixing.mixture(docs).collect():
+        source = r.doc_id if r.doc_id >= 100 else "large"
+        taken[source] += r.taken
+        target[source] = r.target
+    assert len(target) == 61 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+    # Each half of the schedule has nearly half of the small sources' words.
+    sizes = [(r.source != "large", len(r.text.split())) for r in mixing.mixed_documents(docs).collect()]
+    words = [small for small, n in sizes for _ in range(n)]
+    assert sum(words[: len(words) // 2]) == pytest.approx(sum(words) / 2, rel=0.25)
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 
