@@ -2,7 +2,7 @@
 
 from loomwork.llm.components import components
 from loomwork.llm.line_dedup import repeated_lines, without_repeated_lines
-from loomwork.llm.near_dedup import near_duplicates, without_near_duplicates
+from loomwork.llm.near_dedup import SIGNATURE, candidates, near_duplicates, without_near_duplicates
 from loomwork.llm.substring_dedup import remove_repeats
 from tests.llm.helpers import WORD, corpus, frame
 
@@ -71,6 +71,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_a_text_between_two_groups_keeps_its_links_to_both(spark):
+    # Made-up signatures: twelve near copies of the last text differ from it in 8 components each, one other text in 12.
+    middle = bytes(range(SIGNATURE))
+    changed = lambda places: bytes(200 if k in places else c for k, c in enumerate(middle))
+    near = [(i, changed(range(8 * i, 8 * i + 8))) for i in range(12)]
+    rows = [*near, (50, changed(range(0, SIGNATURE, 8))), (99, middle)]
+    pairs = candidates(spark.createDataFrame(rows, "id long, signature binary"), 0.75).collect()
+    assert {p.a for p in pairs if p.b == 99} == {*range(12), 50}
+
+
 def test_repeated_strings_match_brute_force(spark):
     seen, expected = set(), {}
     for doc_id, text in ordered():
