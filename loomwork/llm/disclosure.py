@@ -58,12 +58,12 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return F.when(likely, F.filter(spans, lambda s: is_valid(kind, s["value"]))).otherwise(empty)
 
 
-def revealing_words(mentions: DataFrame, docs: DataFrame, contexts: int, chance: float) -> DataFrame:
+def revealing_words(mentions: DataFrame, texts: DataFrame, contexts: int, chance: float) -> DataFrame:
     """Words that give an entity away: entity, word.
 
     `mentions` has row, entity and around (the text beside the mention). A word counts if it stands beside the entity in
     at least `contexts` different surroundings, so copies of one text prove nothing, and if at least the share `chance`
-    of the documents with the word have the entity.
+    of the different texts with the word have the entity.
     """
     near = mentions.withColumn("context", F.xxhash64("around"))
     near = near.select("entity", "row", "context", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(WORD), F.lit(0)))).alias("word"))
@@ -72,7 +72,7 @@ def revealing_words(mentions: DataFrame, docs: DataFrame, contexts: int, chance:
     if near.isEmpty():
         return near.select("entity", "word")
     hashes = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-    spread = docs.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
+    spread = texts.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
     return near.join(spread, "hash").where(F.col("both") >= chance * F.col("documents")).select("entity", "word")
 
 
@@ -86,13 +86,14 @@ def find_private(docs: DataFrame, contexts: int = 3, chance: float = 0.5, reach:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"))
+    texts = rows.select(F.xxhash64("text").alias("row"), "text").dropDuplicates(["row"])
     rows = rows.select("*", F.explode(F.array(F.concat(*(pattern_spans(F.col("text"), k) for k in PATTERNS)))).alias("base"))
     marked = rows.where(F.size("base") > 0).withColumn("row", F.xxhash64("text")).dropDuplicates(["row"]).select("row", "text", "base").checkpoint()
     mentions = marked.select("row", "text", F.explode("base").alias("m"))
     before = F.expr(f"substring(text, greatest(1, m.start - {reach} + 1), least({reach}, m.start))")
     around = F.concat(before, F.lit(" "), F.expr(f"substring(text, m.end + 1, {reach})"))
     mentions = mentions.select("row", F.lower("m.value").alias("entity"), around.alias("around"))
-    telling = revealing_words(mentions, rows, contexts, chance)
+    telling = revealing_words(mentions, texts, contexts, chance)
     listed = mentions.select("row", "entity").distinct().join(telling, "entity").select("row", "word").distinct()
     # Words and the gaps before them, with running lengths, give each word's place in its text.
     pieces = marked.join(listed.select("row").distinct(), "row", "left_semi")

@@ -137,6 +137,14 @@ def test_words_that_reveal_an_address_are_found(spark):
     assert {t.value for r in found.collect() for t in r.terms} == {"Quillan"}
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    # The name and the address are made up for the test.
+    rows = [(k, f"note {k} by Quillan via q@example.org about item{k}" if k < 5 else "Quillan was here") for k in range(6)]
+    rows += [(100 + k, "Quillan was here") for k in range(50)]
+    found = disclosure.find_private(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {t.value for r in found.collect() for t in r.terms if r.doc_id < 5} >= {"Quillan"}
+
+
 def test_classifier_learns_words_and_layout(spark):
     # Labels and insults are made up for the test.
     plain = [r for r in corpus() if r[1] and len(r[1]) > 40 and r[0] is not None]
