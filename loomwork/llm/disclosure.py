@@ -1,8 +1,8 @@
 """Personal data: pattern spans, and words that give a removed entity away.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern. Removing them is not enough when another
-word stands for the same person or machine. For each word near an entity's mentions, the corpus tells how likely a
-document with that word also has the entity; words above the threshold are removed from the documents that mention it.
+word stands for the same person or machine. For each word in the documents that mention an entity, the corpus tells how
+likely a document with that word also has the entity; words above the threshold are removed from these documents.
 """
 
 from __future__ import annotations
@@ -58,22 +58,37 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return F.when(likely, F.filter(spans, lambda s: is_valid(kind, s["value"]))).otherwise(empty)
 
 
-def revealing_words(mentions: DataFrame, texts: DataFrame, contexts: int, chance: float) -> DataFrame:
-    """Words that give an entity away: entity, word.
+def word_hashes(text: Column) -> Column:
+    """Hashes of a text's different words of three letters or more."""
+    words = F.filter(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda w: F.length(w) > 2)
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
-    `mentions` has row, entity and around (the text beside the mention). A word counts if it stands beside the entity in
-    at least `contexts` different surroundings, so copies of one text prove nothing, and if at least the share `chance`
-    of the different texts with the word have the entity.
+
+def revealing_words(mentions: DataFrame, marked: DataFrame, texts: DataFrame, contexts: int, chance: float) -> DataFrame:
+    """Words that give an entity away: entity, hash (of the word).
+
+    `mentions` has row, entity and around (the text beside the mention), `marked` the rows' texts, and `texts` every
+    different text of the corpus. A word counts if at least the share `chance` of the texts with the word have the entity,
+    anywhere in them, and if they mention it in at least `contexts` different surroundings, so copies of one text prove
+    nothing. Several mentions in one text count as one, except for words that stand beside them.
     """
-    near = mentions.withColumn("context", F.xxhash64("around"))
-    near = near.select("entity", "row", "context", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(WORD), F.lit(0)))).alias("word"))
-    near = near.where(F.length("word") > 2).groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both"))
-    near = near.where(F.col("contexts") >= contexts).withColumn("hash", F.xxhash64("word")).checkpoint()
-    if near.isEmpty():
-        return near.select("entity", "word")
-    hashes = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-    spread = texts.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
-    return near.join(spread, "hash").where(F.col("both") >= chance * F.col("documents")).select("entity", "word")
+    mentions = mentions.withColumn("context", F.xxhash64("around"))
+    # No word can have more surroundings than its entity has, so most entities are settled here.
+    known = mentions.groupBy("entity").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("rows"))
+    mentions = mentions.join(known.where(F.col("contexts") >= contexts).drop("contexts"), "entity").checkpoint()
+    if mentions.isEmpty():
+        return mentions.select("entity", F.lit(0).cast("long").alias("hash"))
+    spread = texts.select(F.explode(word_hashes(F.col("text"))).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
+    # Nor can a word be in more of an entity's texts than there are, which leaves out the common words.
+    most = mentions.agg(F.max("rows")).first()[0]
+    rare = spread.where(F.col("documents") * chance <= most).checkpoint()
+    whole = mentions.groupBy("row", "entity", "rows").agg(F.min("context").alias("context"))
+    words = marked.join(mentions.select("row").distinct(), "row", "left_semi").select("row", F.explode(word_hashes(F.col("text"))).alias("hash"))
+    whole = words.join(rare, "hash").join(whole, "row")
+    near = mentions.select("row", "entity", "rows", "context", F.explode(word_hashes(F.col("around"))).alias("hash")).join(rare, "hash")
+    both = whole.unionByName(near).where(F.col("rows") >= chance * F.col("documents")).groupBy("entity", "hash", "documents")
+    both = both.agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both"))
+    return both.where((F.col("contexts") >= contexts) & (F.col("both") >= chance * F.col("documents"))).select("entity", "hash")
 
 
 def find_private(docs: DataFrame, contexts: int = 3, chance: float = 0.5, reach: int = 60) -> DataFrame:
@@ -81,7 +96,7 @@ def find_private(docs: DataFrame, contexts: int = 3, chance: float = 0.5, reach:
 
     Returns one row per input row: doc_id, text, base (spans found by pattern, by kind and start) and terms (spans of
     words that reveal one of the document's entities). Spans have kind (a position in KINDS), start, end and value.
-    `reach` is how many characters on either side of a mention count as its surroundings. A null text counts as empty;
+    `reach` is how many characters on either side of a mention tell its surroundings from others. A null text counts as empty;
     repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -93,15 +108,15 @@ def find_private(docs: DataFrame, contexts: int = 3, chance: float = 0.5, reach:
     before = F.expr(f"substring(text, greatest(1, m.start - {reach} + 1), least({reach}, m.start))")
     around = F.concat(before, F.lit(" "), F.expr(f"substring(text, m.end + 1, {reach})"))
     mentions = mentions.select("row", F.lower("m.value").alias("entity"), around.alias("around"))
-    telling = revealing_words(mentions, texts, contexts, chance)
-    listed = mentions.select("row", "entity").distinct().join(telling, "entity").select("row", "word").distinct()
+    telling = revealing_words(mentions, marked, texts, contexts, chance)
+    listed = mentions.select("row", "entity").distinct().join(telling, "entity").select("row", "hash").distinct()
     # Words and the gaps before them, with running lengths, give each word's place in its text.
     pieces = marked.join(listed.select("row").distinct(), "row", "left_semi")
     parts = [F.regexp_extract_all("text", F.lit(rf"(?s)\G(.*?)({WORD})"), F.lit(k)) for k in (1, 2)]
     pieces = pieces.select("row", "base", F.posexplode(F.arrays_zip(parts[0].alias("gap"), parts[1].alias("value"))).alias("i", "p"))
     end = F.sum(F.length("p.gap") + F.length("p.value")).over(Window.partitionBy("row").orderBy("i")).cast("int")
     pieces = pieces.select("row", "base", "p.value", end.alias("end")).withColumn("start", F.col("end") - F.length("value"))
-    pieces = pieces.withColumn("word", F.lower("value")).join(listed, ["row", "word"])
+    pieces = pieces.withColumn("hash", F.xxhash64(F.lower("value"))).join(listed, ["row", "hash"])
     pieces = pieces.where(~F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
     terms = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end", "value"))).alias("terms"))
     rows = rows.withColumn("row", F.when(F.size("base") > 0, F.xxhash64("text"))).join(terms, "row", "left")

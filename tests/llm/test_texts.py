@@ -145,6 +145,14 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert {t.value for r in found.collect() for t in r.terms if r.doc_id < 5} >= {"Quillan"}
 
 
+def test_revealing_words_far_from_the_address_are_found(spark):
+    # The name and the address are made up for the test.
+    filler = " ".join(["and so on"] * 20)
+    rows = [(k, f"Dear Quillan, {filler} item{k} is for q@example.org") for k in range(4)] + [(9 + k, f"Dear all, {filler} item is for{k} nobody") for k in range(9)]
+    found = disclosure.find_private(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {t.value for r in found.collect() for t in r.terms} == {"Quillan"}
+
+
 def test_classifier_learns_words_and_layout(spark):
     # Labels and insults are made up for the test.
     plain = [r for r in corpus() if r[1] and len(r[1]) > 40 and r[0] is not None]
