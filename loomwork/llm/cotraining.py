@@ -1,6 +1,6 @@
 """Document quality from two views that teach each other: the words of a text, and facts about its page.
 
-Both views start from the same labelled documents. In each round every view labels the documents of an unlabelled pool
+Both views start from the same labelled documents. In each round every view labels those of all other documents
 that it is sure of, and the other view learns from them. At the end the two are calibrated together on labelled documents
 that neither has seen, and score every document.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN_ROWS = 20_000  # labelled documents used, at most
-POOL_ROWS = 10_000  # unlabelled documents that the views label for each other, at most
 SURE = 0.98
 PAGE = ["lang", "source", "log_chars", "line_chars", "letters", "capitals", "digits", "marks", "bars", "repeats"]
 VIEWS = {"words": 0.002, "facts": 0.001}  # feature column: penalty
@@ -82,12 +81,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[PipelineModel, Tr
     good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")
     known = labels.select("doc_id", good.alias("good")).where("good is not null and doc_id is not null")
     known = known.groupBy("doc_id").agg(F.min("good").alias("good"))
-    # Both samples have a fixed bound, so they can be sent to every task.
-    chosen = known.orderBy(order, "doc_id").limit(TRAIN_ROWS)
-    others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").distinct()
-    others = others.orderBy(order, "doc_id").limit(POOL_ROWS).withColumn("good", F.lit(None).cast("double"))
-    sample = chosen.unionByName(others).checkpoint()
-    sample = featured(docs.select("doc_id", "text", "lang", "source").join(F.broadcast(sample), "doc_id"), "good").checkpoint()
+    # The labels used have a fixed bound, so they can be sent to every task. All other documents are unlabelled.
+    chosen = known.orderBy(order, "doc_id").limit(TRAIN_ROWS).checkpoint()
+    sample = featured(docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id", "left"), "good").checkpoint()
     held_out = F.pmod(F.xxhash64(F.lit(12), "doc_id"), F.lit(5)) == 0
     train, check = (sample.where(F.col("good").isNotNull() & side) for side in (~held_out, held_out))
     if any(part.select("good").distinct().count() < 2 for part in (train, check)):

@@ -169,6 +169,16 @@ def test_classifier_learns_words_and_layout(spark):
     assert all(r.kept for r in cotraining.classify_quality(frame(spark), labels.limit(0)).collect())
 
 
+def test_every_unlabelled_document_takes_part_in_co_training(spark, monkeypatch):
+    # Texts and labels are made up for the test.
+    docs = spark.range(10_300).selectExpr("id as doc_id", "if(id % 2 = 0, 'fine words', 'bad ###') as text", "'en' as lang", "'s' as source")
+    labels = spark.range(200).selectExpr("id as doc_id", "int(id % 2 = 0) as quality", "0 as toxic")
+    pools, co_train = [], cotraining.co_train
+    monkeypatch.setattr(cotraining, "co_train", lambda labelled, pool: pools.append(pool.count()) or co_train(labelled, pool))
+    assert cotraining.learn_quality(docs, labels) is not None
+    assert pools == [10_100]
+
+
 def test_quotes_link_messages(spark):
     # The chat is made up for the test.
     rows = [
