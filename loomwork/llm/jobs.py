@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import cotraining, disclosure, fingerprints, line_dedup, mixing, near_dedup, pieces, quality_rules, substring_dedup
+from loomwork.llm import cotraining, disclosure, fingerprints, line_dedup, mixing, near_dedup, pieces, quality_rules, secrets, substring_dedup
 from loomwork.session import checkpoint_dir
 
 
@@ -65,3 +65,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
     found = substring_dedup.remove_repeats(documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secrets.secret_report(secrets.find_secrets(documents(spark, data_dir)))
