@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import cotraining, disclosure, fingerprints, line_dedup, mixing, near_dedup, pieces, quality_rules, secrets, substring_dedup
+from loomwork.llm import (
+    collocations,
+    cotraining,
+    disclosure,
+    fingerprints,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pieces,
+    quality_rules,
+    secrets,
+    substring_dedup,
+)
 from loomwork.session import checkpoint_dir
 
 
@@ -70,3 +82,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secrets.secret_report(secrets.find_secrets(documents(spark, data_dir)))
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most firmly."""
+    return collocations.best_phrases(documents(spark, data_dir))
