@@ -5,8 +5,8 @@ edges are counted in the texts. A shorter phrase is a node on the way, so its co
 begin with it, and the shorter runs that end where a piece of text ends. Paths that hardly branch are compacted last: a
 phrase gives way to a longer one that takes most of its flow.
 
-Most runs of words are rare and can be in no result. A first pass counts words and pairs in a table of fixed size, in which
-several may share a counter. Where a word or pair is surely rare, runs end as if the text did.
+Most runs of words are rare and can be in no result. So two passes first count words and pairs, then runs of three and four, in
+tables of fixed size, in which several may share a counter. Where a run is surely rare, it ends as if the text did.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loomwork.llm.scan import blocks, fold_case, mix, span_hashes, utf8
 
 LONGEST = 4
-SLOT_BITS, PART_BITS = 28, 20  # the table says of 2 ** 28 counters (32 MB) which ones reach the least count
+SLOT_BITS, PART_BITS = 28, 16  # a table says of 2 ** 28 counters (32 MB) which ones reach the least count
 HELD = 1 << 21  # slots that a task sorts at a time
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 ENDS = np.zeros(256, bool)  # characters that end a piece of text
@@ -56,16 +56,35 @@ def read_words(lang: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Words:
     kept = inside[1:-1].copy()
     kept[ends] = True
     spaced = np.where(inside[1:-1], line, 32).astype(np.uint8)[kept]
-    return Words(hashes, text, piece[1:] == piece[:-1], keys, np.concatenate([[0], np.cumsum(ends - starts + 1)]), spaced)
+    return Words(hashes, text, np.append(piece[1:] == piece[:-1], False), keys, np.concatenate([[0], np.cumsum(ends - starts + 1)]), spaced)
 
 
-def pair_keys(words: Words) -> np.ndarray:
-    return mix(words.keys[:-1] * _FACTOR + words.hashes[1:])
+def runs(words: Words, tables: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length the runs of words whose parts may all be frequent: length, first words and keys.
 
-
-def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """Bit table of the counters that reach `least`, counting every word and every pair of neighbours of a language."""
+    The first table tells of one and two words, the second of three and four. Two lengths beyond the tables are given in full.
+    """
+    at, keys = np.arange(len(words.keys)), words.keys
+    for size in range(1, 2 * min(len(tables), 1) + 3):
+        if size > 1:
+            able = np.zeros(len(words.keys) + 1, bool)
+            able[at] = True
+            going = able[at + 1]
+            if size == 2:
+                going &= words.joined[at]
+            at = at[going]
+            keys = mix(keys[going] * _FACTOR + words.hashes[at + size - 1])
+        if size <= 2 * len(tables):
+            slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            able = (tables[(size - 1) // 2][slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+            at, keys = at[able], keys[able]
+        yield size, at, keys
+
+
+def frequent_slots(texts: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
+    """Bit table of the counters that reach `least`, counting all runs that are one or two words longer than in `known`."""
     parts = 1 << (SLOT_BITS - PART_BITS)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -77,15 +96,14 @@ def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
             enough[least:] = found[least:] == found[:-least]
             found = found[~enough]
             cuts = np.searchsorted(found, np.arange(parts + 1, dtype=np.uint64) << np.uint64(PART_BITS))
-            low = (found & np.uint64((1 << PART_BITS) - 1)).astype(np.uint32)
+            low = found.astype(np.uint16)
             return pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()), pa.array([low[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["part", "slots"]
             )
 
         for batch, data, bounds in blocks(batches):
             words = read_words(batch.column("lang"), data, bounds)
-            if len(words.keys):
-                held += [x >> np.uint64(64 - SLOT_BITS) for x in (words.keys, pair_keys(words)[words.joined])]
+            held += [keys >> np.uint64(64 - SLOT_BITS) for size, _, keys in runs(words, shared.value) if size > 2 * len(shared.value)]
             if sum(map(len, held)) > HELD:
                 yield flush()
         yield flush()
@@ -102,24 +120,21 @@ def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
                     yield bits()
                     seen[:] = 0
                 part = now
-                np.add.at(seen, np.frombuffer(found.as_buffer(), np.uint32), 1)
+                np.add.at(seen, np.frombuffer(found.as_buffer(), np.uint16), 1)
         if part is not None:
             yield bits()
 
-    merged = texts.mapInArrow(slots, "part int, slots binary").repartition("part").sortWithinPartitions("part").mapInArrow(count, "part int, bits binary")
+    merged = texts.mapInArrow(slots, "part int, slots binary").where(F.length("slots") > 0)
+    merged = merged.repartition("part").sortWithinPartitions("part").mapInArrow(count, "part int, bits binary").toArrow()
     table = np.zeros((parts, (1 << PART_BITS) // 8), np.uint8)
-    for part, bits in merged.toLocalIterator():
-        table[part] = np.frombuffer(bits, np.uint8)
+    for part, bits in zip(merged["part"].to_pylist(), merged["bits"]):
+        table[part] = np.frombuffer(bits.as_buffer(), np.uint8)
     return table.reshape(-1)
 
 
-def count_edges(texts: DataFrame, table: np.ndarray) -> DataFrame:
+def count_edges(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     """Count the longest run from each word on that may be frequent: lang, phrase, n. An empty phrase counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    def frequent(keys: np.ndarray) -> np.ndarray:
-        slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        return (shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in blocks(batches):
@@ -130,19 +145,13 @@ def count_edges(texts: DataFrame, table: np.ndarray) -> DataFrame:
             names = lang.dictionary_encode()
             all_words = np.bincount(names.indices.to_numpy()[words.text], minlength=len(names.dictionary))
             yield pa.RecordBatch.from_arrays([names.dictionary, pa.array([""] * len(all_words)), pa.array(all_words)], ["lang", "phrase", "n"])
-            size = frequent(words.keys).astype(int)
-            runs = words.keys.copy()
-            link = np.append(words.joined & frequent(pair_keys(words)), np.zeros(LONGEST, bool))
-            going = size > 0
-            for k in range(1, LONGEST):
-                going = going & link[k - 1 : k - 1 + len(going)]
-                i = np.flatnonzero(going)
-                size[i] += 1
-                runs[i] = mix(runs[i] * _FACTOR + words.hashes[i + k])
-            used = np.flatnonzero(size)
-            _, first, n = np.unique(runs[used], return_index=True, return_counts=True)
+            length, longest = np.zeros(len(words.keys), int), words.keys.copy()
+            for size, at, keys in runs(words, shared.value):
+                length[at], longest[at] = size, keys
+            used = np.flatnonzero(length)
+            _, first, n = np.unique(longest[used], return_index=True, return_counts=True)
             first = used[first]
-            begin, end = words.at[first], words.at[first + size[first]] - 1
+            begin, end = words.at[first], words.at[first + length[first]] - 1
             offsets = np.concatenate([[0], np.cumsum(end - begin)])
             letters = words.line[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)]
             phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
@@ -158,7 +167,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     text, lang = (F.coalesce(F.col(c).cast("string"), F.lit(other)) for c, other in (("text", ""), ("lang", "und")))
     texts = docs.select(lang.alias("lang"), text.alias("text"))
-    edges = count_edges(texts, frequent_slots(texts, least))
+    tables: list[np.ndarray] = []
+    for _ in range(2):
+        tables.append(frequent_slots(texts, least, tables))
+    edges = count_edges(texts, tables)
     begins = F.array_distinct(F.array(*(F.substring_index("phrase", " ", k) for k in range(1, LONGEST + 1))))
     flow = edges.select("lang", F.explode(begins).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     size = F.size(F.split("phrase", " "))

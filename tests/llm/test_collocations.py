@@ -56,7 +56,7 @@ def test_phrases_match_counts(spark):
 def test_counts_hold_when_counters_are_shared(spark, monkeypatch):
     rows = woven_rows()
     full = {tuple(r) for r in collocations.phrase_counts(frame(spark, rows), 5).collect()}
-    monkeypatch.setattr(collocations, "frequent_slots", lambda texts, least: np.full(1 << 25, 255, np.uint8))
+    monkeypatch.setattr(collocations, "frequent_slots", lambda *_: np.full(1 << 25, 255, np.uint8))
     assert {tuple(r) for r in collocations.phrase_counts(frame(spark, rows), 5).collect()} == full
 
 
