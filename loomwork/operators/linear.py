@@ -174,3 +174,8 @@ def weights_table(spark, weights) -> DataFrame:
         F.col("id").cast("int").alias("pos"),
         double_array(weights)[F.col("id").cast("int")].alias("weight"),
     )
+
+
+def saved_weights(spark, path: str) -> list[float]:
+    """Weights that were written as a :func:`weights_table`."""
+    return [r["weight"] for r in spark.read.parquet(path).orderBy("pos").collect()]

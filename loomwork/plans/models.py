@@ -6,7 +6,7 @@ tree, a random forest, boosted trees or a gradient-descent SVM). The *comparison
 position and reports training-set scores of gradient-descent models, naive Bayes and an entropy tree,
 including sweeps over iterations, step sizes and penalties.
 
-Prepared tables are persisted while several fits read them and released afterwards.
+Prepared tables that several fits read are computed once and kept in the checkpoint folder; no job leaves a cached table.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.hashing import hash_fraction
 from loomwork.operators import bayes, classifiers, features, linear, metrics
+from loomwork.operators.descent import as_sparse, fit_logistic
 from loomwork.operators.linear import HINGE, Candidate
 from loomwork.plans.common import clean_pages, job_output, positional_points
 from loomwork.plans.pages import POSITIONAL_WIDTH, scaled_category_points
+from loomwork.session import computed_once
 from loomwork.sources import pages, sinks
 
 NAMED_WIDTH = len(pages.FEATURE_FIELDS)
@@ -50,9 +52,9 @@ HOLDOUT_TRAIN_WEIGHT = 0.6
 
 
 def prepare_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned named features with the split fraction ``u``, persisted for several fits."""
+    """Cleaned named features with the split fraction ``u``, computed once for several fits."""
     prepared = clean_pages(spark, data_dir).withColumn("u", hash_fraction(SPLIT_SEED, F.col("urlid")))
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    return computed_once(prepared)
 
 
 def _sides(prepared: DataFrame, train_weight: float):
@@ -88,12 +90,23 @@ def _tree_predictions(prepared: DataFrame, kind: str):
     return train, classifiers.predict_tree(fitted, test), fitted.fit_seconds
 
 
-def _svm_predictions(prepared: DataFrame):
-    train, test = _sides(prepared, TRAIN_WEIGHT)
+def fit_svm(train: DataFrame, width: int = NAMED_WIDTH):
+    """Weights of the gradient-descent SVM."""
     (c,) = linear.fit_gradient_descent(
-        train, NAMED_WIDTH, [Candidate(step=1.0, reg=SVM_REG, iterations=SVM_ITERATIONS)], loss=HINGE
+        train, width, [Candidate(step=1.0, reg=SVM_REG, iterations=SVM_ITERATIONS)], loss=HINGE
     )
-    return train, linear.score_linear(test, c.weights)
+    return c.weights
+
+
+def _svm_predictions(prepared: DataFrame):
+    train, test = _sides(prepared, TRAIN_WEIGHT)
+    return train, linear.score_linear(test, fit_svm(train))
+
+
+def save_svm(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the SVM on the train rows of the cleaned pages and save its weights under ``path``."""
+    train, _ = _sides(prepare_pages(spark, data_dir), TRAIN_WEIGHT)
+    linear.weights_table(spark, fit_svm(train)).write.mode("overwrite").parquet(path)
 
 
 def grid_search_table(prepared: DataFrame) -> tuple[DataFrame, dict]:
@@ -194,7 +207,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of boosted trees, also written as CSV and text lines with a score report."""
     _, pred, _ = _tree_predictions(prepare_pages(spark, data_dir), "boosted")
-    out = pred.select("line_no", "prediction", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    out = computed_once(pred.select("line_no", "prediction", "label"))
     sinks.write_csv(out.select("prediction", "label"), job_output(spark, data_dir, "boosted_trees", "predictions_csv"))
     sinks.write_text_lines(out, job_output(spark, data_dir, "boosted_trees", "predictions_text"), "prediction")
     report = metrics.accuracy(out).select(
@@ -213,7 +226,7 @@ def linear_svm_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str, with_keys: bool = False) -> DataFrame:
-    return positional_points(spark, data_dir, with_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return computed_once(positional_points(spark, data_dir, with_keys))
 
 
 def fit_logistic_gd(points: DataFrame, width: int = POSITIONAL_WIDTH, step: float = 1.0, reg: float = 0.0,
@@ -228,17 +241,17 @@ def logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = _points(spark, data_dir)
-    (c,) = linear.fit_gradient_descent(
-        pts, POSITIONAL_WIDTH, [Candidate(step=1.0, reg=SVM_REG, iterations=SVM_ITERATIONS)], loss=HINGE
-    )
-    return linear.score_linear(pts, c.weights).select("line_no", "margin", "prediction", "label")
+    return linear.score_linear(pts, fit_svm(pts, POSITIONAL_WIDTH)).select("line_no", "margin", "prediction", "label")
 
 
-def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    (c,) = linear.fit_gradient_descent(
-        _points(spark, data_dir), POSITIONAL_WIDTH, [Candidate(step=0.1, reg=1.0, iterations=2)], track_loss=True
-    )
-    return spark.createDataFrame(c.history, "iteration INT, loss DOUBLE, weights ARRAY<DOUBLE>")
+def training_loss_history(
+    spark: SparkSession, data_dir: str, iterations: int = 2, fraction: float = 1.0, start=None
+) -> DataFrame:
+    """Loss and weights after each iteration of an L2-penalized fit, on all rows or a ``fraction`` of them each time."""
+    points = computed_once(as_sparse(positional_points(spark, data_dir)))
+    start = [0.0] * POSITIONAL_WIDTH if start is None else start
+    history = fit_logistic(points, start, step=0.1, reg=1.0, iterations=iterations, fraction=fraction)
+    return spark.createDataFrame(history, "iteration INT, loss DOUBLE, weights ARRAY<DOUBLE>")
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +340,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     parts = []
     for tag, pts in sets.items():
-        pts = pts.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        pts = computed_once(pts.select("features", "label"))
         width = features.feature_width(pts)
         w = fit_logistic_gd(pts, width)
         parts.append(({"tag": tag}, linear.score_linear(pts, w).select("prediction", "label")))
@@ -335,7 +348,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    pts = scaled_category_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = computed_once(scaled_category_points(spark, data_dir))
     return pts, features.feature_width(pts)
 
 

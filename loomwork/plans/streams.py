@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomwork.operators.merge import _exists
+from loomwork.plans import models
 from loomwork.plans.common import job_output
 from loomwork.sources.tables import table_path
+from loomwork.streaming import pages as page_jobs
 from loomwork.streaming import ratings as stream_jobs
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating table as a stream, whether it is stored as one file or as a folder of part files."""
+def _table_pattern(data_dir: str, name: str) -> str:
+    """Path of a table for a stream, whether it is stored as one file or as a folder of part files."""
     # Only a pattern may stand for a single file as well as for a folder; this one matches just the table.
-    return stream_jobs.rating_stream(spark, table_path(data_dir, "film_ratings").removesuffix("t") + "[t]")
+    return table_path(data_dir, name).removesuffix("t") + "[t]"
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.rating_stream(spark, _table_pattern(data_dir, "film_ratings"))
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +42,13 @@ def stream_film_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_output(spark, data_dir, "stream_film_daily_counts")
     stream_jobs.start_daily_counts(spark, _stream(spark, data_dir), root)
     return stream_jobs.read_daily_counts(spark, root)
+
+
+def stream_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score pages as they arrive with the SVM that was fitted and saved before the first one."""
+    root = job_output(spark, data_dir, "stream_page_scoring")
+    if not _exists(spark, f"{root}/model/_SUCCESS"):
+        models.save_svm(spark, data_dir, f"{root}/model")
+    stream = page_jobs.page_stream(spark, _table_pattern(data_dir, "page_lines"))
+    page_jobs.start_scoring(spark, stream, f"{root}/model", root)
+    return page_jobs.read_scores(spark, root)

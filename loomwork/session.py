@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "loomwork.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -48,6 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Write rows that several passes read to the checkpoint folder, so that nothing stays cached when a job is done."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder under which jobs write their tables."""
     configured = _conf(spark, WORK_DIR_CONF)

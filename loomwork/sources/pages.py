@@ -79,23 +79,25 @@ def parse_pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, rejected
 
 
-def clean_page_features(lines: DataFrame) -> DataFrame:
-    """Cleaned features: ``line_no``, ``urlid``, 21 named features (non-numbers as 0.0), label 0 or 1."""
+def page_features(lines: DataFrame) -> DataFrame:
+    """Every page whatever its label: ``line_no``, ``urlid``, 21 named features (non-numbers as 0.0) and label or null."""
     split = _split_pages(lines).where("well_formed")
-    label = decimal_or_null(F.col("f")[N_FIELDS - 1])
     features = F.array(
         *[F.coalesce(decimal_or_null(F.col("f")[PAGE_FIELDS.index(n)]), F.lit(0.0)) for n in FEATURE_FIELDS]
     )
-    return (
-        split.select(
-            "line_no",
-            strict_long(F.col("f")[URLID_POSITION]).alias("urlid"),
-            features.alias("features"),
-            label.alias("label"),
-        ).where(F.col("label").isin(0.0, 1.0))
+    return split.select(
+        "line_no",
+        strict_long(F.col("f")[URLID_POSITION]).alias("urlid"),
+        features.alias("features"),
+        decimal_or_null(F.col("f")[N_FIELDS - 1]).alias("label"),
     )
 
 
+def clean_page_features(lines: DataFrame) -> DataFrame:
+    """The pages of :func:`page_features` that are labelled 0 or 1."""
+    return page_features(lines).where(F.col("label").isin(0.0, 1.0))
+
+
 def nonnegative_page_features(lines: DataFrame) -> DataFrame:
     """Cleaned features with every negative value replaced by 0.0, as naive Bayes requires."""
     return clean_page_features(lines).withColumn("features", clamp_nonnegative("features"))
