@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import features, metrics
+from loomwork.functions.hashing import hash_fraction
+from loomwork.operators import features, metrics, page_texts
 from loomwork.plans.common import clean_pages, job_output, positional_points
+from loomwork.session import computed_once
 from loomwork.sources import pages, sinks, tables
 
 # Rule used to demonstrate the metrics: predict 1 when lengthyLinkDomain (feature 13) equals 1.
 RULE_FEATURE = pages.FEATURE_FIELDS.index("lengthyLinkDomain")
 # Score used to demonstrate the curve areas: commonlinkratio_1 (feature 1).
 SCORE_FEATURE = pages.FEATURE_FIELDS.index("commonlinkratio_1")
+# Pages whose urlid hashes to this share or more are held out.
+TRAIN_WEIGHT = 0.9
+SPLIT_SEED = 12345
 POSITIONAL_WIDTH = pages.N_FIELDS - 1 - pages.POSITIONAL_FIRST_FEATURE
 
 
@@ -78,7 +83,7 @@ def page_feature_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return coords
 
 
-def split_pages(spark: SparkSession, data_dir: str, train_weight: float = 0.9, seed: int = 12345) -> DataFrame:
+def split_pages(spark: SparkSession, data_dir: str, train_weight: float = TRAIN_WEIGHT, seed: int = SPLIT_SEED) -> DataFrame:
     """Cleaned pages with ``u`` and ``side`` by the hash of ``seed:urlid``."""
     return features.assign_sides(clean_pages(spark, data_dir), F.col("urlid"), seed, train_weight)
 
@@ -114,3 +119,22 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.curve_areas(_scores(spark, data_dir)).select("pr_area")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed, _ = pages.parse_pages(tables.read_page_lines(spark, data_dir))
+    return computed_once(typed.select("line_no", "urlid", "label", "boilerplate"))
+
+
+def page_text_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify held-out pages by the words of their title and body."""
+    labelled = _texts(spark, data_dir).where(F.col("label").isin(0.0, 1.0))
+    u = hash_fraction(SPLIT_SEED, F.col("urlid"))
+    return page_texts.classify_by_words(labelled, F.coalesce(u < TRAIN_WEIGHT, F.lit(True)))
+
+
+def page_themes(spark: SparkSession, data_dir: str, themes: int = 10, words: int = 10) -> DataFrame:
+    """The pages' main themes and the words that mark them; each page's part in them is written."""
+    marked, parts = page_texts.find_themes(spark, _texts(spark, data_dir), themes, words)
+    parts.write.mode("overwrite").parquet(job_output(spark, data_dir, "page_themes", "pages"))
+    return marked
