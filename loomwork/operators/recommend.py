@@ -14,12 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.hashing import hash_fraction, pair_key
 from loomwork.operators.ordered import dense_index
-from loomwork.session import checkpoint_dir
+from loomwork.session import computed_once
 
 ALS_RANK = 10
 ALS_ITERATIONS = 5
@@ -29,7 +29,7 @@ SPLIT_SEED = 12345
 TRAIN_WEIGHT = 0.8
 TOP_K = 10
 USER_BLOCK = 512
-ITEM_BLOCK = 4096
+FILM_BLOCK = 1024
 
 
 @dataclass
@@ -86,8 +86,7 @@ def fit_als(train: DataFrame, implicit: bool = False) -> Factors:
 
 def fit_recommender(ratings: DataFrame, implicit: bool = False) -> FittedFactors:
     # Both sides of the split come from one typed and deduplicated set of ratings.
-    checkpoint_dir(ratings.sparkSession)
-    train, test = split_ratings(ratings.select("user_id", "movie_id", "rating").checkpoint())
+    train, test = split_ratings(computed_once(ratings.select("user_id", "movie_id", "rating")))
     return FittedFactors(fit_als(train, implicit), train, test)
 
 
@@ -129,27 +128,85 @@ def rmse_report(fitted: FittedFactors) -> DataFrame:
     )
 
 
-def top_k(model: Factors, k: int = TOP_K) -> DataFrame:
+def top_k(model: Factors, k: int = TOP_K, seen: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` best films by predicted score, rank 1 to k; equal scores go to the smaller id.
 
-    Blocks of users are scored against blocks of films. Each pair of blocks keeps a user's k best films by score, then
-    id, and a last ranking merges them, so no more than k rows per user and film block are shuffled.
+    Films that ``seen`` lists for a user (``user_id``, ``movie_id``) are left out. A score is at most the product of both
+    vectors' lengths. So all users are scored against the films with the longest vectors first, and then only against blocks
+    whose longest vector can still reach their k-th best score. Each pair of blocks returns a user's k best films, and a last
+    ranking merges them.
     """
-    users = _blocks(model.userFactors, "u", USER_BLOCK)
-    items = _blocks(model.itemFactors, "i", ITEM_BLOCK)
+    films = film_blocks(model.itemFactors)
+    users = model.userFactors.select("id", "features", _length().alias("length"))
+    if seen is not None:
+        lists = seen.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("movie_id").alias("seen"))
+        users = users.join(lists, "id", "left")
+    else:
+        users = users.withColumn("seen", F.lit(None).cast("array<bigint>"))
+    users = computed_once(users.withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>"))))
+    block = F.pmod(F.xxhash64("id"), F.lit(max(1, users.count() // USER_BLOCK)))
+    first = computed_once(score_blocks(_user_blocks(users, block).crossJoin(films.where(F.col("block") == 0)), k))
+    scored = first.unionByName(score_blocks(open_blocks(users, films, first, k), k))
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
+
+
+def _length() -> Column:
+    squares = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return F.sqrt(squares)
+
+
+def film_blocks(factors: DataFrame) -> DataFrame:
+    """Films in blocks by falling length of their vectors: ``block`` from 0, ``longest`` and ``films``."""
+    row = F.struct("id", "features").alias("film")
+    number = max(1, factors.count() // FILM_BLOCK)
+    ranged = factors.select(row, _length().alias("length")).repartitionByRange(number, F.desc("length"))
+    blocks = ranged.groupBy(F.spark_partition_id().alias("part")).agg(F.max("length").alias("longest"), F.collect_list("film").alias("films"))
+    # Ranges may be empty, so blocks are numbered anew. There is one row per block.
+    order = Window.orderBy("part")
+    return computed_once(blocks.select((F.row_number().over(order) - 1).alias("block"), "longest", "films"))
+
+
+def _user_blocks(users: DataFrame, block: Column, *kept: Column) -> DataFrame:
+    rows = F.collect_list(F.struct("id", "features", "seen")).alias("users")
+    return users.groupBy(block.alias("user_block")).agg(rows, *kept).drop("user_block")
+
+
+def open_blocks(users: DataFrame, films: DataFrame, first: DataFrame, k: int) -> DataFrame:
+    """Blocks of users with the blocks of films, after the first, that may hold one of their ``k`` best."""
+    reached = first.groupBy(F.col("user_id").alias("id")).agg(F.min("score").alias("least"), F.count("*").alias("found"))
+    # Films with shorter vectors than this cannot reach a user's k-th best score; a margin covers rounding.
+    enough = (F.col("found") == k) & (F.col("length") > 0)
+    needed = F.when(enough, F.col("least") / F.col("length") - 1e-4 * F.abs(F.col("least") / F.col("length"))).otherwise(-1.0)
+    ranged = users.join(reached, "id", "left").withColumn("needed", F.coalesce(needed, F.lit(-1.0)))
+    ranged = ranged.repartitionByRange(max(1, users.count() // USER_BLOCK), "needed")
+    blocks = _user_blocks(ranged, F.spark_partition_id(), F.min("needed").alias("needed"))
+    return blocks.join(films.where(F.col("block") > 0), F.col("longest") >= F.col("needed"))
+
+
+def score_blocks(pairs: DataFrame, k: int) -> DataFrame:
+    """Score ``users`` against ``films`` of the same row and keep each user's ``k`` best: ``user_id``, ``movie_id``, ``score``."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                user_ids, item_ids = (np.array([r["id"] for r in row[side]]) for side in ("u", "i"))
-                u, v = (np.array([r["features"] for r in row[side]], np.float32) for side in ("u", "i"))
+            for row in range(batch.num_rows):
+                user_ids, u, seen = batch.column("users").slice(row, 1).flatten().flatten()
+                item_ids, v = batch.column("films").slice(row, 1).flatten().flatten()
+                user_ids, item_ids = user_ids.to_numpy(), item_ids.to_numpy()
+                u, v = (x.flatten().to_numpy().reshape(len(x), -1) for x in (u, v))
                 scores = np.zeros((len(u), len(v)), np.float32)
                 for d in range(u.shape[1]):
                     scores += u[:, d, None] * v[None, :, d]
+                user, film = np.repeat(np.arange(len(u)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
+                by_id = np.argsort(item_ids)
+                place = by_id[np.searchsorted(item_ids, film, sorter=by_id).clip(max=len(v) - 1)]
+                here = item_ids[place] == film
+                scores[user[here], place[here]] = -np.inf
                 kept = min(k, len(v))
                 # All films that tie with the k-th stay until their ids decide.
                 least = np.partition(scores, len(v) - kept, axis=1)[:, len(v) - kept]
-                at, film = np.nonzero(scores >= least[:, None])
+                at, film = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
                 order = np.lexsort((item_ids[film], -scores[at, film], at))
                 at, film = at[order], film[order]
                 first = np.searchsorted(at, np.arange(len(u)))
@@ -158,14 +215,24 @@ def top_k(model: Factors, k: int = TOP_K) -> DataFrame:
                 columns = [pa.array(user_ids[at]), pa.array(item_ids[film]), pa.array(scores[at, film])]
                 yield pa.RecordBatch.from_arrays(columns, ["user_id", "movie_id", "score"])
 
-    scored = users.crossJoin(items).mapInArrow(best, "user_id bigint, movie_id bigint, score float")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
+    return pairs.select("users", "films").mapInArrow(best, "user_id bigint, movie_id bigint, score float")
 
 
-def _blocks(factors: DataFrame, side: str, rows: int) -> DataFrame:
-    """Pack factor rows into blocks of about ``rows`` rows: one array column named ``side``."""
-    row = F.struct(F.col("id").cast("bigint").alias("id"), "features")
-    block = F.pmod(F.xxhash64("id"), F.lit(max(1, factors.count() // rows)))
-    return factors.groupBy(block.alias("block")).agg(F.collect_list(row).alias(side)).select(side)
+def recommendation_lists(model: Factors, current: DataFrame, viewers: DataFrame, films: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``k`` catalogued films for every viewer (``no``) that they have not rated: the model's best, or the most rated ones.
+
+    ``current`` holds the ratings that the model was fitted on, ``films`` the catalogue (``movie_id``, ``title``). Viewers
+    without ratings get the films with most ratings; ``source`` tells 'model' from 'popular'.
+    """
+    titles = films.groupBy("movie_id").agg(F.min("title").alias("title"))
+    registered = viewers.select(F.col("no").alias("id"))
+    known = Factors(model.userFactors.join(registered, "id", "left_semi"), model.itemFactors.join(titles, F.col("id") == F.col("movie_id"), "left_semi"))
+    own = top_k(known, k, current).withColumn("source", F.lit("model"))
+    counts = current.groupBy("movie_id").agg(F.count("*").cast("double").alias("score")).join(titles, "movie_id", "left_semi")
+    popular = counts.orderBy(F.desc("score"), "movie_id").limit(k)
+    # These are k rows, so a window without partitions and a copy for each newcomer are cheap.
+    popular = popular.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "movie_id")).cast("int"))
+    newcomers = registered.join(current, F.col("id") == F.col("user_id"), "left_anti").select(F.col("id").alias("user_id"))
+    general = newcomers.crossJoin(F.broadcast(popular)).withColumn("source", F.lit("popular"))
+    lists = own.withColumn("score", F.col("score").cast("double")).unionByName(general)
+    return lists.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score", "source")
