@@ -1,33 +1,25 @@
-"""Idempotent merges of rating events into partitioned Parquet tables.
+"""The table of current ratings, kept up to date by small merges.
 
-Without a transactional table format, a merge is emulated with dynamic partition overwrite: a batch
-names the partitions it touches, the job reads just those partitions (partition pruning), combines them
-with the batch, materializes the result with ``checkpoint()`` so that no file is read and replaced by
-the same plan, and overwrites only those partitions. Because every step is a set operation on distinct
-events, merging a batch twice, or batches in any order, gives the same tables, which is what lets a
-stream replay a batch after a restart.
+A merge writes only its own events, into a folder of its own. Readers combine what was merged since with the last base, which
+holds every pair's current rating and its events. After some merges a new base is written beside the old one. No file is ever
+changed or removed, and a folder counts only once it is complete. So a stop between any two writes loses nothing, and events
+that are merged again after it are recognised as repeats. One writer at a time may merge; readers are never disturbed.
 
-Two layouts are used:
-
-- :class:`EventLog` keeps distinct events partitioned by a column derived from each event (the month
-  for the clean event table, a hash bucket of the pair for the current-ratings table).
-- :class:`CurrentRatings` keeps an event log bucketed by ``(user_id, movie_id)`` and, next to it, the
-  current rating of every pair in the same buckets; a merge recomputes only the touched buckets.
+Folders: ``base/<number>-<id>`` and ``merged/<number of the base it follows>-<id>``. Those of earlier numbers may be archived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators.ratings import EVENT_KEY, current_from_events
-from loomwork.session import checkpoint_dir
+from loomwork.operators.ratings import EVENT_KEY, PAIR_KEY
 
 EVENT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating INT, timestamp INT"
-# Hash buckets of (user_id, movie_id) in the current-ratings tables.
-PAIR_BUCKETS = 64
+BASE_SCHEMA = f"{EVENT_SCHEMA}, versions BIGINT, events ARRAY<STRUCT<timestamp: INT, rating: INT>>"
+MERGES = 16  # merges after which a new base is written
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,76 +29,64 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def pair_bucket(buckets: int = PAIR_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
+def _complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` whose writing has finished, in ascending order."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-class EventLog:
-    """Distinct events stored under ``path``, partitioned by ``partition`` = ``partition_expr``."""
-
-    def __init__(self, spark: SparkSession, path: str, partition: str, partition_expr: Callable[[], Column],
-                 partition_type: str = "INT"):
-        self.spark, self.path, self.partition = spark, path, partition
-        self.partition_expr, self.cols = partition_expr, EVENT_KEY
-        # Declared types keep partition values such as '2019-01' from being re-inferred as dates.
-        self.schema = f"{EVENT_SCHEMA}, {partition} {partition_type}"
-
-    def read(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
-            return None
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def merge(self, new_events: DataFrame) -> list:
-        """Merge distinct events (columns ``self.cols``); return the touched partition values."""
-        checkpoint_dir(self.spark)
-        batch = new_events.withColumn(self.partition, self.partition_expr()).select(*self.cols, self.partition)
-        batch = batch.dropDuplicates([*EVENT_KEY, self.partition]).checkpoint(eager=True)
-        touched = [r[0] for r in batch.select(self.partition).distinct().collect()]
-        if not touched:
-            return []
-        existing = self.read()
-        if existing is not None:
-            old = existing.where(F.col(self.partition).isin(touched)).select(*self.cols, self.partition)
-            merged = old.unionByName(batch).dropDuplicates([*EVENT_KEY, self.partition])
-        else:
-            merged = batch
-        merged = merged.checkpoint(eager=True)
-        _overwrite_partitions(merged, self.path, self.partition)
-        return touched
+    """Replace the partitions that occur in ``df``; rows of one are gathered first, so each gets few files."""
+    writer = df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).parquet(path)
+
+
+def _with_current(events: DataFrame) -> DataFrame:
+    """One row per pair from its events (``EVENT_KEY``, repeats allowed): the latest one, their number and all of them."""
+    per_pair = events.groupBy(*PAIR_KEY).agg(F.array_sort(F.collect_set(F.struct("timestamp", "rating"))).alias("events"))
+    latest = F.element_at("events", -1)
+    return per_pair.select(*PAIR_KEY, latest["rating"].alias("rating"), latest["timestamp"].alias("timestamp"), F.size("events").cast("bigint").alias("versions"), "events")
 
 
 class CurrentRatings:
-    """Current rating per (user_id, movie_id), kept up to date by idempotent merges."""
+    """Current rating per (user_id, movie_id) under the folder ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, merges: int = MERGES):
+        self.spark, self.root, self.merges = spark, root.rstrip("/"), merges
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = PAIR_BUCKETS):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.log = EventLog(spark, f"{self.root}/events", "bucket", lambda: pair_bucket(buckets))
-        self.current_path = f"{self.root}/current"
+    def _state(self) -> tuple[int, str | None, list[str]]:
+        """Number of the last base, its path, and the paths of what was merged since."""
+        bases = {int(name.split("-")[0]): f"{self.root}/base/{name}" for name in _complete_folders(self.spark, f"{self.root}/base")}
+        number = max(bases, default=0)
+        merged = [f"{self.root}/merged/{name}" for name in _complete_folders(self.spark, f"{self.root}/merged") if int(name.split("-")[0]) == number]
+        return number, bases.get(number), merged
 
     def merge(self, valid_rows: DataFrame) -> None:
         """Merge valid rating rows (``user_id``, ``movie_id``, ``rating`` int, ``timestamp``)."""
-        touched = self.log.merge(valid_rows.select(*EVENT_KEY))
-        if not touched:
-            return
-        events = self.log.read().where(F.col("bucket").isin(touched))
-        current = current_from_events(events.select(*EVENT_KEY, "bucket")).withColumn("bucket", pair_bucket(self.buckets))
-        _overwrite_partitions(current.checkpoint(eager=True), self.current_path, "bucket")
+        number, _, merged = self._state()
+        events = valid_rows.select(*EVENT_KEY).distinct()
+        events.write.parquet(f"{self.root}/merged/{number}-{uuid4().hex}")
+        if len(merged) + 1 >= self.merges:
+            self.rebase()
+
+    def rebase(self) -> None:
+        """Write a new base that holds everything merged so far."""
+        number, _, _ = self._state()
+        self._table().write.parquet(f"{self.root}/base/{number + 1}-{uuid4().hex}")
+
+    def _table(self) -> DataFrame:
+        _, base, merged = self._state()
+        stored = self.spark.read.schema(BASE_SCHEMA).parquet(base) if base else self.spark.createDataFrame([], BASE_SCHEMA)
+        if not merged:
+            return stored
+        new = self.spark.read.schema(EVENT_SCHEMA).parquet(*merged)
+        if not base:
+            return _with_current(new)
+        # Only pairs with new events are worked out again.
+        touched = new.select(*PAIR_KEY).distinct()
+        old = stored.join(touched, PAIR_KEY, "left_semi").select(*PAIR_KEY, F.inline("events"))
+        return stored.join(touched, PAIR_KEY, "left_anti").unionByName(_with_current(new.unionByName(old)))
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.current_path):
-            empty = "user_id BIGINT, movie_id BIGINT, rating INT, rated_at TIMESTAMP, versions BIGINT"
-            return self.spark.createDataFrame([], empty)
-        schema = "user_id BIGINT, movie_id BIGINT, rating INT, timestamp INT, versions BIGINT, bucket INT"
-        cur = self.spark.read.schema(schema).parquet(self.current_path)
-        return cur.select(
-            "user_id", "movie_id", "rating", F.timestamp_seconds("timestamp").alias("rated_at"), "versions"
-        )
+        return self._table().select(*PAIR_KEY, "rating", F.timestamp_seconds("timestamp").alias("rated_at"), "versions")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet (replacing earlier output) and return a reader of the written table."""
-    writer = df.write.mode("overwrite")
+    # Rows of one partition are gathered first, so it gets few files however many tasks there are.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -55,7 +55,7 @@ def append_new_events(spark: SparkSession, events: DataFrame, path: str, partiti
             .select(*ratings.EVENT_KEY, partition)
         )
         batch = batch.join(stored, [*ratings.EVENT_KEY, partition], "left_anti").checkpoint(eager=True)
-    batch.write.mode("append").partitionBy(partition).parquet(path)
+    batch.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
     return batch
 
 
