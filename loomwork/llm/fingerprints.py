@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic multiset hash of a text's passages.
 
 Each passage (a stretch up to a line break or the end of a sentence) is hashed to a wide vector of plus and minus ones,
-and a text's fingerprint is the sum of its passages' vectors modulo 2 ** 16. The order of passages does not matter, and
+and a text's fingerprint is the sum of its passages' vectors modulo 2 ** 32. The order of passages does not matter, and
 a passage is inserted or deleted by adding or subtracting its vector. Two fingerprints differ by the vectors of the
 passages that the texts do not share, so the length of the difference tells how much they have in common.
 """
@@ -28,23 +28,23 @@ def passage_sums(passage: str) -> list[Column]:
 
 
 def components(count: str) -> Column:
-    """The signed sums behind the counted bits, modulo 2 ** 16."""
+    """The signed sums behind the counted bits, modulo 2 ** 32."""
     halves = [x for k in range(WIDTH // 2) for x in (F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(f"s{k}", 32))]
-    return F.array(*((2 * x - F.col(count)).bitwiseAND(F.lit(0xFFFF)).cast("int") for x in halves))
+    return F.array(*((2 * x - F.col(count)).bitwiseAND(F.lit(0xFFFFFFFF)) for x in halves))
 
 
 def add(left: Column, right: Column) -> Column:
     """Fingerprint of the passages of both; use `subtract` to take passages out again."""
-    return F.zip_with(left, right, lambda x, y: (x + y).bitwiseAND(F.lit(0xFFFF)))
+    return F.zip_with(left, right, lambda x, y: (x + y).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def subtract(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda x, y: (x - y).bitwiseAND(F.lit(0xFFFF)))
+    return F.zip_with(left, right, lambda x, y: (x - y).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def squared(vector: Column) -> Column:
     """Mean square of a fingerprint's signed components: an estimate of the squared passage counts."""
-    signed = F.transform(vector, lambda x: F.when(x >= 0x8000, x - 0x10000).otherwise(x).cast("double"))
+    signed = F.transform(vector, lambda x: F.when(x >= 2**31, x - 2**32).otherwise(x).cast("double"))
     return F.aggregate(signed, F.lit(0.0), lambda a, x: a + x * x) / WIDTH
 
 
@@ -55,7 +55,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def as_text(vector: Column) -> Column:
-    return F.array_join(F.transform(vector, lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), "")
+    return F.array_join(F.transform(vector, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
 def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,13 +73,13 @@ def in_order(docs: DataFrame) -> DataFrame:
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(docs.select("doc_id").approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges)))
-    place = F.lit(0)
-    for k, cut in enumerate(cuts):
-        place = F.when(F.col("doc_id") > cut, k + 1).otherwise(place)
-    docs = docs.withColumn("range", place)
+    below = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("doc_id"))
+    docs = docs.withColumn("range", F.size(below))
     order = Window.partitionBy("range").orderBy(F.desc("doc_id"), "text")
     rows = docs.withColumn("row", F.row_number().over(order)).withColumn("below", F.lead("text").over(order)).withColumn("last", F.lead("range").over(order).isNull())
-    heads = docs.groupBy("range").agg(F.max(F.struct(F.coalesce("doc_id", F.lit(-(2**63))), -F.xxhash64("text"), "text"))["text"].alias("head"))
+    # Bitwise negation turns the order of the ids around; equal ids are in the order of their texts.
+    last_first = F.struct(F.bitwise_not(F.coalesce("doc_id", F.lit(-(2**63)))), "text")
+    heads = docs.groupBy("range").agg(F.min(last_first)["text"].alias("head"))
     first = Window.orderBy(F.desc("range"))
     around = first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = heads.select("range", F.coalesce(F.lead("head").over(first), F.first("head").over(around)).alias("head"))

@@ -82,6 +82,25 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert {r.doc_id: r.text for r in pieces.decode_pieces(encoded, path).collect()} == texts
 
 
+def test_texts_of_many_equal_lines_differ(spark):
+    rows = [(n, "same line\n" * n + end) for n in (0, 32_768, 65_536) for end in ("",)] + [(1, "other line\n" * 32_768)]
+    found = [tuple(r.vector) for r in fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(set(found)) == 4
+
+
+def test_neighbours_are_found_over_many_ranges(spark):
+    docs = [(k, f"text {k}. " * 3) for k in range(0, 600, 2)] + [(10, "again"), (10, "a third"), (None, "no id")]
+    ordered = sorted(docs, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    following = {text: ordered[(k + 1) % len(ordered)][1] for k, (_, text) in enumerate(ordered)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        rows = fingerprints.in_order(spark.createDataFrame(docs, "doc_id long, text string")).select("text", "next_text").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.text: r.next_text for r in rows} == following
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     rows = [(0, "First one.\nSecond one."), (1, "Second one.\nFirst one."), (2, "First one."), (3, "Second one."), (4, None)]
     found = {r.doc_id: r.vector for r in fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
