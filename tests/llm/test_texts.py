@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -105,7 +106,7 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     rows = [(0, "First one.\nSecond one."), (1, "Second one.\nFirst one."), (2, "First one."), (3, "Second one."), (4, None)]
     found = {r.doc_id: r.vector for r in fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] == found[1] != found[2] and set(found[4]) == {0}
-    pair = spark.createDataFrame([(found[2], found[3], found[0])], "a array<int>, b array<int>, c array<int>")
+    pair = spark.createDataFrame([(found[2], found[3], found[0])], "a array<long>, b array<long>, c array<long>")
     sums = pair.select(fingerprints.add(F.col("a"), F.col("b")), fingerprints.subtract(F.col("c"), F.col("b"))).first()
     assert list(sums) == [found[0], found[2]]
 
@@ -188,6 +189,28 @@ def test_classifier_learns_words_and_layout(spark):
     assert all(r.kept for r in cotraining.classify_quality(frame(spark), labels.limit(0)).collect())
 
 
+def test_classifier_finds_rare_telling_words_among_many_others(spark):
+    # Texts and labels are made up for the test: one bad text in six differs from good ones by a single word.
+    draw = random.Random(5)
+    texts = [" ".join(f"w{'abcdefghij'[draw.randrange(10)]}{'abcdefghij'[draw.randrange(10)]}{'abcdefghij'[draw.randrange(10)]}" for _ in range(60)) for _ in range(900)]
+    rows = [(k, f"{text} {'vile' if k % 6 == 0 else 'kind'}", "en", "s") for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(k, 1, int(k % 6 == 0)) for k in range(600)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.kept for r in cotraining.classify_quality(docs, labels).where("doc_id >= 600").collect()}
+    assert sum(found[k] == (k % 6 != 0) for k in found) >= 0.97 * len(found)
+
+
+def test_classifier_scores_odd_rows(spark):
+    rows = [(k, "fine words here" if k % 2 else "### 11", "en", None) for k in range(200)] + [(None, None, None, None), (1000, "", "en", "s"), (1001, "fine " * 50_000, None, "s"), (3, "fine words here", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as row", "2 as quality", "3 as good")
+    labels = spark.range(150).selectExpr("id as doc_id", "int(id % 2) as quality", "0 as toxic")
+    found = cotraining.classify_quality(docs, labels).collect()
+    assert len(found) == len(rows) and all(r.quality is not None for r in found)
+    assert len({r.quality for r in found if r.doc_id == 3}) == 1
+    assert cotraining.keep_good(docs, labels).columns == docs.columns
+    assert cotraining.classify_quality(docs.limit(0), labels).count() == 0
+
+
 def test_every_unlabelled_document_takes_part_in_co_training(spark, monkeypatch):
     # Texts and labels are made up for the test.
     docs = spark.range(10_300).selectExpr("id as doc_id", "if(id % 2 = 0, 'fine words', 'bad ###') as text", "'en' as lang", "'s' as source")
