@@ -96,8 +96,8 @@ def indexed_shape(rows: DataFrame, index: str = "line_no", vector: str = "featur
     return rows.agg((F.max(index) + 1).alias("num_rows"), F.max(F.size(vector)).cast("bigint").alias("num_cols"))
 
 
-def _partial_gram(width: int):
-    """Per-partition row count, column sums and ``X^T X`` of an ``x`` array column, via BLAS."""
+def _partial_gram(width: int, shift: np.ndarray):
+    """Per-partition row count, column sums and ``X^T X`` of an ``x`` array column less ``shift``, via BLAS."""
     import pyarrow as pa
 
     def fn(batches):
@@ -111,6 +111,7 @@ def _partial_gram(width: int):
             x = flat.reshape(rows, width) if flat.size == rows * width else np.stack(
                 [np.asarray(v, dtype=float) for v in xs.to_pylist()]
             )
+            x = x - shift
             n += rows
             sums += x.sum(axis=0)
             g += x.T @ x
@@ -124,11 +125,17 @@ def _partial_gram(width: int):
 def gram_matrix(rows: DataFrame, width: int, vector: str = "features", centre: bool = False):
     """(G, n, means): G = A^T A, or the sample covariance when ``centre``.
 
-    One pass: every task sums its rows into a partial Gram matrix. The partial matrices are added on the
-    executors, row by row, and the driver receives the d rows of the result.
+    Every task sums its rows into a partial Gram matrix. The partial matrices are added on the
+    executors, row by row, and the driver receives the d rows of the result. A covariance takes a pass for
+    the means before: sums of centred rows stay small, so nothing is lost where means are large beside deviations.
     """
+    shift = np.zeros(width)
+    if centre:
+        cells = rows.select(F.posexplode(F.col(vector).cast("array<double>")))
+        for row in cells.groupBy("pos").agg(F.avg("col").alias("mean")).collect():
+            shift[row["pos"]] = row["mean"]
     parts = rows.select(F.col(vector).cast("array<double>").alias("x")).mapInArrow(
-        _partial_gram(width), "i int, n bigint, s double, g array<double>"
+        _partial_gram(width, shift), "i int, n bigint, s double, g array<double>"
     )
     added = vector_to_array(Summarizer.sum(array_to_vector("g")))
     n, sums, g = 0, np.zeros(width), np.zeros((width, width))
@@ -137,7 +144,7 @@ def gram_matrix(rows: DataFrame, width: int, vector: str = "features", centre: b
     means = sums / n if n else sums
     if centre:
         g = (g - n * np.outer(means, means)) / (n - 1) if n > 1 else np.full((width, width), np.nan)
-    return g, n, means
+    return g, n, means + shift
 
 
 def _orient(vectors: np.ndarray) -> np.ndarray:

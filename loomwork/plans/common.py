@@ -19,8 +19,8 @@ def job_output(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str
     return output_path(spark, job, digest, *parts)
 
 
-def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.clean_page_features(tables.read_page_lines(spark, data_dir))
+def clean_pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return pages.clean_page_features(tables.read_page_lines(spark, data_dir), *fields)
 
 
 def positional_points(spark: SparkSession, data_dir: str, with_keys: bool = False) -> DataFrame:

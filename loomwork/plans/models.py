@@ -51,10 +51,14 @@ HOLDOUT_TRAIN_WEIGHT = 0.6
 # ---------------------------------------------------------------- shared preparation
 
 
+def with_split(cleaned: DataFrame) -> DataFrame:
+    """Add the split fraction ``u`` to cleaned pages, computed once for several fits."""
+    return computed_once(cleaned.withColumn("u", hash_fraction(SPLIT_SEED, F.col("urlid"))))
+
+
 def prepare_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned named features with the split fraction ``u``, computed once for several fits."""
-    prepared = clean_pages(spark, data_dir).withColumn("u", hash_fraction(SPLIT_SEED, F.col("urlid")))
-    return computed_once(prepared)
+    """Cleaned named features with the split fraction ``u``."""
+    return with_split(clean_pages(spark, data_dir))
 
 
 def _sides(prepared: DataFrame, train_weight: float):
@@ -175,6 +179,21 @@ def page_classification_run(spark: SparkSession, data_dir: str, model: str = "SV
     return spark.createDataFrame(row.collect(), row.schema)
 
 
+def page_category_accuracy(spark: SparkSession, data_dir: str, model: str = "SVM") -> DataFrame:
+    """Held-out accuracy of the named model by page category; a missing category ('?') counts as one."""
+    if model not in MODEL_NAMES:
+        raise ValueError(f"unknown model {model!r}; expected one of {', '.join(MODEL_NAMES)}")
+    # Models hand back the line number only. A number of its own for every row also tells repeated lines apart.
+    cleaned = clean_pages(spark, data_dir, "alchemy_category").withColumn("line_no", F.monotonically_increasing_id())
+    prepared = with_split(cleaned)
+    _, pred, _ = _run_model(prepared, model)
+    by_category = pred.select("line_no", "prediction", "label").join(prepared.select("line_no", "alchemy_category"), "line_no")
+    right = F.count_if(F.col("prediction") == F.col("label"))
+    return by_category.groupBy("alchemy_category").agg(
+        F.count(F.lit(1)).alias("test_rows"), right.alias("correct"), (right / F.count(F.lit(1))).alias("accuracy")
+    )
+
+
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     train, pred = _naive_bayes_predictions(prepare_pages(spark, data_dir))
     return _heldout_row(train, pred)

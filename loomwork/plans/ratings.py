@@ -94,6 +94,17 @@ def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ratings_by_release_year(_current(spark, data_dir), tables.read_films(spark, data_dir))
 
 
+def rating_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current rating beside its viewer's and its film's cleaned fields, written by month."""
+    wide = analytics.wide_ratings(_current(spark, data_dir), tables.read_viewers(spark, data_dir), tables.read_films(spark, data_dir))
+    return sinks.write_table(wide, job_output(spark, data_dir, "rating_wide_table"), ["rated_month"])
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new viewers who rate films in later months."""
+    return analytics.viewer_retention(ratings.valid_rows(_raw(spark, data_dir)))
+
+
 def viewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     return analytics.viewer_activity(ev, ratings.current_from_events(ev))

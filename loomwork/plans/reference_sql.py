@@ -1,7 +1,8 @@
 """Reference SQL that states, independently of the Spark code, what several jobs return.
 
 Each constant is a DuckDB query over the raw tables registered as views under their own names
-(``viewers``, ``films``, ``film_ratings``, ``page_lines``, ``point_lines``, ``matrix_entries``). The test
+(``viewers``, ``films``, ``film_ratings``, ``page_lines``, ``point_lines``, ``matrix_entries``,
+``delivery_lines``). The test
 suite runs them next to the Spark jobs and compares the rows. They are written plainly, with window
 functions and full sorts, which is fine for a check on small data and is not how the jobs run.
 """
@@ -292,6 +293,39 @@ SELECT line_no,
 FROM sums
 """
 
+RATING_WIDE_TABLE = f"""
+WITH {_CURRENT},
+people AS (SELECT * FROM ({_CLEAN_VIEWERS}) QUALIFY row_number() OVER (
+  PARTITION BY no ORDER BY age NULLS FIRST, gender NULLS FIRST, occupation NULLS FIRST) = 1),
+titles AS (SELECT * FROM ({INGEST_FILMS}) QUALIFY row_number() OVER (
+  PARTITION BY movie_id ORDER BY title NULLS FIRST, release_year) = 1)
+SELECT user_id, c.movie_id, rating, {_utc('timestamp')} AS rated_at, strftime({_utc('timestamp')}, '%Y-%m') AS rated_month,
+       age, gender, occupation, title, release_year
+FROM current c LEFT JOIN people ON no = user_id LEFT JOIN titles t ON t.movie_id = c.movie_id
+"""
+
+VIEWER_RETENTION = f"""
+WITH {_EVENTS},
+rated AS (SELECT DISTINCT user_id, date_trunc('month', {_utc('timestamp')}) AS month FROM events),
+started AS (SELECT user_id, MIN(month) AS start FROM rated GROUP BY user_id),
+months AS (SELECT unnest(generate_series((SELECT MIN(month) FROM rated), (SELECT MAX(month) FROM rated), INTERVAL 1 MONTH)) AS month)
+SELECT strftime(start, '%Y-%m') AS start_month, CAST(date_diff('month', start, m.month) AS INTEGER) AS months_after,
+       COUNT(DISTINCT s.user_id) AS viewers, COUNT(r.user_id) AS active, active / viewers AS share
+FROM started s JOIN months m ON m.month >= s.start LEFT JOIN rated r ON r.user_id = s.user_id AND r.month = m.month
+GROUP BY start, m.month
+"""
+
+STREAM_RATING_QUARANTINE_REPORT = f"""
+WITH fields AS (SELECT delivery, string_split(line, chr(9)) AS f FROM delivery_lines WHERE file = 'ratings'),
+checked AS (SELECT delivery, CASE
+  WHEN len(f) < 4 THEN 'bad_line'
+  WHEN NOT COALESCE(regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL, false) THEN 'null_key'
+  WHEN {_strict_int('f[4]')} IS NULL THEN 'null_time'
+  WHEN trim(f[3], ' ') NOT IN ('1', '2', '3', '4', '5') THEN 'bad_rating' END AS reason FROM fields)
+SELECT delivery, reason, COUNT(*) AS rows FROM checked WHERE reason IS NOT NULL GROUP BY delivery, reason
+"""
+
 # Each key is a job name; each value states what that job returns.
 REFERENCE_SQL = {
     "movies_per_year": MOVIES_PER_YEAR,
@@ -316,6 +350,9 @@ REFERENCE_SQL = {
     "ratings_by_demographic": RATINGS_BY_DEMOGRAPHIC,
     "occupation_rating_profile": OCCUPATION_RATING_PROFILE,
     "viewer_activity": VIEWER_ACTIVITY,
+    "rating_wide_table": RATING_WIDE_TABLE,
+    "viewer_retention": VIEWER_RETENTION,
+    "stream_rating_quarantine_report": STREAM_RATING_QUARANTINE_REPORT,
     "stream_ratings_ingest": INGEST_RATINGS,
     "stream_ratings_upsert": UPSERT_RATINGS,
     "stream_film_daily_counts": STREAM_FILM_DAILY_COUNTS,

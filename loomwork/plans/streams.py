@@ -12,6 +12,7 @@ from loomwork.operators.merge import _exists
 from loomwork.plans import models
 from loomwork.plans.common import job_output
 from loomwork.sources.tables import table_path
+from loomwork.streaming import deliveries as delivery_jobs
 from loomwork.streaming import pages as page_jobs
 from loomwork.streaming import ratings as stream_jobs
 
@@ -44,6 +45,14 @@ def stream_film_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.read_daily_counts(spark, root)
 
 
+def stream_rating_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each delivery of rating lines had rejected, by reason, as the lines arrive."""
+    root = job_output(spark, data_dir, "stream_rating_quarantine_report")
+    lines = delivery_jobs.delivery_stream(spark, _table_pattern(data_dir, "delivery_lines"))
+    delivery_jobs.start_quarantine(lines, root)
+    return delivery_jobs.read_quarantine_report(spark, root)
+
+
 def stream_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pages as they arrive with the SVM that was fitted and saved before the first one."""
     root = job_output(spark, data_dir, "stream_page_scoring")

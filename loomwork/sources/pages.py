@@ -79,8 +79,11 @@ def parse_pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, rejected
 
 
-def page_features(lines: DataFrame) -> DataFrame:
-    """Every page whatever its label: ``line_no``, ``urlid``, 21 named features (non-numbers as 0.0) and label or null."""
+def page_features(lines: DataFrame, *fields: str) -> DataFrame:
+    """Every page whatever its label: ``line_no``, ``urlid``, 21 named features (non-numbers as 0.0) and label or null.
+
+    Text ``fields`` of the page can come along as they were decoded.
+    """
     split = _split_pages(lines).where("well_formed")
     features = F.array(
         *[F.coalesce(decimal_or_null(F.col("f")[PAGE_FIELDS.index(n)]), F.lit(0.0)) for n in FEATURE_FIELDS]
@@ -90,12 +93,13 @@ def page_features(lines: DataFrame) -> DataFrame:
         strict_long(F.col("f")[URLID_POSITION]).alias("urlid"),
         features.alias("features"),
         decimal_or_null(F.col("f")[N_FIELDS - 1]).alias("label"),
+        *[F.col("f")[PAGE_FIELDS.index(n)].alias(n) for n in fields],
     )
 
 
-def clean_page_features(lines: DataFrame) -> DataFrame:
+def clean_page_features(lines: DataFrame, *fields: str) -> DataFrame:
     """The pages of :func:`page_features` that are labelled 0 or 1."""
-    return page_features(lines).where(F.col("label").isin(0.0, 1.0))
+    return page_features(lines, *fields).where(F.col("label").isin(0.0, 1.0))
 
 
 def nonnegative_page_features(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import duckdb
 
-RAW_TABLES = ["viewers", "films", "film_ratings", "page_lines", "point_lines", "matrix_entries"]
+RAW_TABLES = ["viewers", "films", "film_ratings", "page_lines", "point_lines", "matrix_entries", "delivery_lines"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
