@@ -131,14 +131,18 @@ def add_up(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], exa
                 totals[chunk] = totals.get(chunk, 0) + np.frombuffer(sums, np.float32 if chunk else np.float64).astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], ["chunk", "sums"])
 
-    # Every task sends a vector as long as the model, so small partitions are read together.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "chunk int, sums binary"
-    found = rows.coalesce(tasks).mapInArrow(part, schema).repartition("chunk").mapInArrow(merge, schema).toArrow().sort_by("chunk")
+    found = rows.mapInArrow(part, schema).repartition("chunk").mapInArrow(merge, schema).toArrow().sort_by("chunk")
     first, *others = (np.frombuffer(sums) for sums in found["sums"].to_pylist())
     return np.concatenate([*others, first])
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Read small partitions together, since every task of a pass sends a vector as long as the model."""
+    n, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(1, min(cores, n >> 12), n >> 16))
+
+
 def descend(start: np.ndarray, steps: int) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
     """Minimise a smooth function by limited-memory BFGS.
 
@@ -252,7 +256,7 @@ def fit_views(rows: DataFrame, start: np.ndarray, teachers: np.ndarray | None, c
 def co_train(labelled: DataFrame, pool: DataFrame, rounds: int = 2) -> np.ndarray:
     """Fit both views on `labelled` (good, words, facts), exchanging sure labels of `pool` documents over the rounds."""
     labelled, pool = (rows.select("good", "words", "facts") for rows in (labelled, pool))
-    rows = labelled.unionByName(pool)
+    labelled, rows = gathered(labelled), gathered(labelled.unionByName(pool))
     centre, scale = scales(add_up(rows, moments, 3))
     weights = fit_views(labelled, np.zeros(WIDTH + 2), None, centre, scale, 40)
     for _ in range(rounds):
