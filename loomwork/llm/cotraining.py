@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,27 +116,19 @@ def stored(batch: pa.RecordBatch) -> Seen:
     return entries(words.view(np.int32), at[1:] // 4, facts.view(np.float64).reshape(batch.num_rows, -1))
 
 
-def add_up(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], exact: int) -> np.ndarray:
-    """Sum of the vectors that `measure` gives for all batches. All but the last `exact` numbers are sent in single precision."""
+def add_up(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Sum of the vectors that `measure` gives for all batches, added up on the executors."""
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(batch) for batch in batches if batch.num_rows)
         if np.ndim(total):
-            cuts = np.split(total[:-exact].astype(np.float32), range(CHUNK, len(total) - exact, CHUNK))
-            sums = [total[-exact:].tobytes(), *(cut.tobytes() for cut in cuts)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums, pa.binary())], ["chunk", "sums"])
+            cuts = np.append(np.arange(0, len(total), CHUNK), len(total)).astype(np.int32)
+            sums = pa.ListArray.from_arrays(cuts, pa.array(total))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), sums], ["chunk", "sums"])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, sums in zip(batch.column("chunk").to_pylist(), batch.column("sums").to_pylist()):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(sums, np.float32 if chunk else np.float64).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], ["chunk", "sums"])
-
-    schema = "chunk int, sums binary"
-    found = rows.mapInArrow(part, schema).repartition("chunk").mapInArrow(merge, schema).toArrow().sort_by("chunk")
-    first, *others = (np.frombuffer(sums) for sums in found["sums"].to_pylist())
-    return np.concatenate([*others, first])
+    parts = rows.mapInArrow(part, "chunk int, sums array<double>").groupBy("chunk")
+    found = parts.agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).toArrow().sort_by("chunk")
+    return found["sums"].combine_chunks().flatten().to_numpy()
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -239,7 +233,7 @@ def fit_views(rows: DataFrame, start: np.ndarray, teachers: np.ndarray | None, c
 
     while any(x is None for x in found):
         parts = [plain(k, point) for k, point in enumerate(points)]
-        sums = add_up(rows, lesson_sums(np.concatenate([*(p[0] for p in parts), [p[1] for p in parts]]), teachers), 6)
+        sums = add_up(rows, lesson_sums(np.concatenate([*(p[0] for p in parts), [p[1] for p in parts]]), teachers))
         for k, view in enumerate(VIEWS):
             if found[k] is None:
                 level, n, loss = sums[WIDTH + k :: 2]
@@ -257,7 +251,7 @@ def co_train(labelled: DataFrame, pool: DataFrame, rounds: int = 2) -> np.ndarra
     """Fit both views on `labelled` (good, words, facts), exchanging sure labels of `pool` documents over the rounds."""
     labelled, pool = (rows.select("good", "words", "facts") for rows in (labelled, pool))
     labelled, rows = gathered(labelled), gathered(labelled.unionByName(pool))
-    centre, scale = scales(add_up(rows, moments, 3))
+    centre, scale = scales(add_up(rows, moments))
     weights = fit_views(labelled, np.zeros(WIDTH + 2), None, centre, scale, 40)
     for _ in range(rounds):
         weights = fit_views(rows, weights, weights, centre, scale, 12)
