@@ -47,6 +47,10 @@ def parse_sparse_points(lines: DataFrame, width: int = LARGEST_INDEX) -> tuple[D
 def parse_points(lines: DataFrame, num_features: int = NUM_FEATURES) -> tuple[DataFrame, DataFrame]:
     """The points of :func:`parse_sparse_points` with a dense array ``features`` of ``num_features`` numbers."""
     points, rejected = parse_sparse_points(lines, num_features)
-    at = F.map_from_arrays("indices", "values")
-    features = F.array(*[F.coalesce(F.try_element_at(at, F.lit(k)), F.lit(0.0)) for k in range(num_features)])
+
+    def value(k: int) -> Column:
+        # Spark may work this out for rejected lines too, before it drops them, so it must not fail on missing or repeated indices.
+        return F.coalesce(F.get("values", F.array_position("indices", F.lit(k)).cast("int") - 1), F.lit(0.0))
+
+    features = F.array(*[value(k) for k in range(num_features)])
     return points.select("line_no", "label", features.alias("features")), rejected

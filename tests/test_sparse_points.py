@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loomwork.operators.descent import as_sparse, fit_logistic
 from loomwork.sources.points import parse_points, parse_sparse_points
@@ -38,6 +39,12 @@ def test_bad_lines_are_quarantined(spark):
     assert features == {0: (1.0, [0, 3.0] + [0.0] * 10), 1: (2.0, [-2.0] + [0.0] * 10 + [1.5]), 2: (-1.5, [0.0] * 12)}
 
 
+def test_exploded_features_ignore_bad_lines(spark):
+    points, _ = parse_points(lines(spark, ["1 2:3", "1 12:abc", "0 2:3 2:4", "0 1:5"]))
+    cells = points.select("line_no", F.posexplode("features")).where("col != 0").collect()
+    assert sorted(map(tuple, cells)) == [(0, 1, 3.0), (3, 0, 5.0)]
+
+
 @pytest.mark.parametrize("fraction", [1.0, 0.5])
 def test_wide_descent_matches_numpy(spark, fraction):
     rng = np.random.default_rng(1)
