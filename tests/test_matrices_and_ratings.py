@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomwork.operators import matrices, ratings, recommend, vectors
+from loomwork.plans.matrices import gram_spectrum
 from loomwork.streaming import ratings as stream_jobs
 
 
@@ -80,6 +81,20 @@ def test_gram_spectrum_and_svd_laws(spark):
     assert np.allclose(u * s @ v.T, a, atol=1e-6)
 
 
+def test_spectrum_of_lines_with_bad_ones_among_them(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    x = rng.integers(-9, 10, (40, 12))
+    good = [" ".join(["1", *(f"{i + 1}:{v}" for i, v in enumerate(row) if v)]) for row in x]
+    # Made-up faults: a word for a number, a repeated index, an index beyond the width and a blank line.
+    texts = [*good, "1 2:x", "1 2:3 2:4", "1 13:1", ""]
+    spark.createDataFrame(list(enumerate(texts)), "line_no long, line string").write.parquet(str(tmp_path / "point_lines.parquet"))
+    found = gram_spectrum(spark, str(tmp_path)).orderBy("idx").collect()
+    cov = np.cov(x, rowvar=False)
+    assert [r.eigenvalue for r in found] == pytest.approx(np.linalg.eigvalsh(cov)[::-1])
+    for r in found:
+        assert np.allclose(cov @ r.vector, r.eigenvalue * np.array(r.vector))
+
+
 def test_current_ratings_rules(spark):
     # Made-up events: a repeat, a later re-rating, a tie on time and invalid rows.
     raw = spark.createDataFrame(
