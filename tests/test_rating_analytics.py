@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from loomwork.operators import ratings
+from loomwork.plans import ratings as rating_jobs
 
 
 def made_up_events(spark):
@@ -15,3 +18,15 @@ def test_more_events_make_more_tasks(spark, monkeypatch):
     found = ratings.events(made_up_events(spark))
     assert found.rdd.getNumPartitions() == 100
     assert found.count() == len({tuple(r) for r in made_up_events(spark).collect()})
+
+
+def test_viewer_activity_in_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 20)
+    made_up_events(spark).write.parquet(str(tmp_path / "film_ratings.parquet"))
+    found = rating_jobs.viewer_activity(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 100
+    rows = {tuple(r) for r in made_up_events(spark).collect()}
+    for r in found.collect():
+        mine = [x for x in rows if x[0] == r.user_id]
+        latest = {x[1]: int(x[2]) for x in sorted(mine, key=lambda x: (x[3], x[2]))}
+        assert (r.events, r.films, r.mean_rating) == (len(mine), len(latest), pytest.approx(sum(latest.values()) / len(latest)))
