@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
-from loomwork.operators import ratings
+from loomwork.operators import analytics, ratings
 from loomwork.plans import ratings as rating_jobs
 
 
@@ -45,3 +47,15 @@ def test_quality_report_joins_films_not_ratings(spark, monkeypatch):
     assert {r.reason: r.rows for r in found.collect()} == {k: n for k, n in expected.items() if n}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [user_id" in plan
+
+
+def test_monthly_trend_keeps_no_sets(spark):
+    found = analytics.monthly_rating_trend(ratings.events(made_up_events(spark), "user_id"))
+    # Several distinct counts in one grouping would copy every event for each of them.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    months = {}
+    for r in {tuple(r) for r in made_up_events(spark).collect()}:
+        months.setdefault(f"{datetime.fromtimestamp(r[3], UTC):%Y-%m}", []).append(r)
+    assert {r.month: (r.events, r.raters, r.films, round(r.mean_rating, 9)) for r in found.collect()} == {
+        m: (len(x), len({r[0] for r in x}), len({r[1] for r in x}), round(sum(int(r[2]) for r in x) / len(x), 9)) for m, x in months.items()
+    }
