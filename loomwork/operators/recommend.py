@@ -136,8 +136,9 @@ def top_k(model: Factors, k: int = TOP_K, seen: DataFrame | None = None) -> Data
     whose longest vector can still reach their k-th best score. Each pair of blocks returns a user's k best films, and a last
     ranking merges them.
     """
-    films = film_blocks(model.itemFactors)
-    users = model.userFactors.select("id", "features", _length().alias("length"))
+    # Spark ML's own factors have 32-bit ids.
+    films = film_blocks(model.itemFactors.withColumn("id", F.col("id").cast("bigint")))
+    users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features", _length().alias("length"))
     if seen is not None:
         lists = seen.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("movie_id").alias("seen"))
         users = users.join(lists, "id", "left")
@@ -161,7 +162,7 @@ def film_blocks(factors: DataFrame) -> DataFrame:
     """Films in blocks by falling length of their vectors: ``block`` from 0, ``longest`` and ``films``."""
     row = F.struct("id", "features").alias("film")
     number = max(1, factors.count() // FILM_BLOCK)
-    ranged = factors.select(row, _length().alias("length")).repartitionByRange(number, F.desc("length"))
+    ranged = factors.select(row, _length().alias("length")).repartitionByRange(number, F.desc("length"), "film.id")
     blocks = ranged.groupBy(F.spark_partition_id().alias("part")).agg(F.max("length").alias("longest"), F.collect_list("film").alias("films"))
     # Ranges may be empty, so blocks are numbered anew. There is one row per block.
     order = Window.orderBy("part")
@@ -180,7 +181,8 @@ def open_blocks(users: DataFrame, films: DataFrame, first: DataFrame, k: int) ->
     enough = (F.col("found") == k) & (F.col("length") > 0)
     needed = F.when(enough, F.col("least") / F.col("length") - 1e-4 * F.abs(F.col("least") / F.col("length"))).otherwise(-1.0)
     ranged = users.join(reached, "id", "left").withColumn("needed", F.coalesce(needed, F.lit(-1.0)))
-    ranged = ranged.repartitionByRange(max(1, users.count() // USER_BLOCK), "needed")
+    # Viewers who rated the same few films alike need the same; their ids keep them from filling one block.
+    ranged = ranged.repartitionByRange(max(1, users.count() // USER_BLOCK), "needed", "id")
     blocks = _user_blocks(ranged, F.spark_partition_id(), F.min("needed").alias("needed"))
     return blocks.join(films.where(F.col("block") > 0), F.col("longest") >= F.col("needed"))
 

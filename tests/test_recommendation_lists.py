@@ -58,6 +58,24 @@ def test_bound_leaves_most_pairs_unscored(spark, factors, monkeypatch):
     assert 0 < sum(scored) < 70 * 400 / 2
 
 
+def test_equal_viewers_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USER_BLOCK", 10)
+    monkeypatch.setattr(recommend, "FILM_BLOCK", 40)
+    sizes = []
+    score = recommend.score_blocks
+
+    def counted(pairs, k):
+        sizes.append(pairs.agg(F.max(F.size("users"))).first()[0])
+        return score(pairs, k)
+
+    monkeypatch.setattr(recommend, "score_blocks", counted)
+    alike = spark.range(600).select("id", F.array(*[F.lit(x).cast("float") for x in (0.5, 1.0, -0.25, 0.1)]).alias("features"))
+    rows = [(k, x.astype(np.float32).tolist()) for k, x in enumerate(np.random.default_rng(5).normal(size=(400, 4)))]
+    found = recommend.top_k(recommend.Factors(alike, spark.createDataFrame(rows, "id long, features array<float>")), 5)
+    assert len(sizes) == 2 and max(sizes) < 60
+    assert found.count() == 3000 and found.select("rank", "movie_id").distinct().count() == 5
+
+
 def test_every_viewer_gets_a_list(spark, data_root, tmp_path):
     # The tables of sf0.01, of which every fourth viewer loses their ratings.
     source, data_dir = f"{data_root}/sf0.01", str(tmp_path)
