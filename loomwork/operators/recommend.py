@@ -28,8 +28,10 @@ ALS_SEED = 12345
 SPLIT_SEED = 12345
 TRAIN_WEIGHT = 0.8
 TOP_K = 10
-USER_BLOCK = 512
-FILM_BLOCK = 1024
+USER_BLOCK = 2048
+FILM_BLOCK = 2048
+USERS_AT_ONCE = 256  # their scores with a block of films stay in a core's cache
+ROUNDING = 1e-5  # of the product of both lengths: far above the error of a score in 32 bits
 
 
 @dataclass
@@ -146,7 +148,8 @@ def top_k(model: Factors, k: int = TOP_K, seen: DataFrame | None = None) -> Data
         users = users.withColumn("seen", F.lit(None).cast("array<bigint>"))
     users = computed_once(users.withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>"))))
     block = F.pmod(F.xxhash64("id"), F.lit(max(1, users.count() // USER_BLOCK)))
-    first = computed_once(score_blocks(_user_blocks(users, block).crossJoin(films.where(F.col("block") == 0)), k))
+    unbounded = users.withColumn("least", F.lit(float("-inf")).cast("float"))
+    first = computed_once(score_blocks(_user_blocks(unbounded, block).crossJoin(films.where(F.col("block") == 0)), k))
     scored = first.unionByName(score_blocks(open_blocks(users, films, first, k), k))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -170,7 +173,7 @@ def film_blocks(factors: DataFrame) -> DataFrame:
 
 
 def _user_blocks(users: DataFrame, block: Column, *kept: Column) -> DataFrame:
-    rows = F.collect_list(F.struct("id", "features", "seen")).alias("users")
+    rows = F.collect_list(F.struct("id", "features", "seen", "least")).alias("users")
     return users.groupBy(block.alias("user_block")).agg(rows, *kept).drop("user_block")
 
 
@@ -181,41 +184,67 @@ def open_blocks(users: DataFrame, films: DataFrame, first: DataFrame, k: int) ->
     enough = (F.col("found") == k) & (F.col("length") > 0)
     needed = F.when(enough, F.col("least") / F.col("length") - 1e-4 * F.abs(F.col("least") / F.col("length"))).otherwise(-1.0)
     ranged = users.join(reached, "id", "left").withColumn("needed", F.coalesce(needed, F.lit(-1.0)))
+    ranged = ranged.withColumn("least", F.when(F.col("found") == k, F.col("least")).otherwise(float("-inf")).cast("float"))
     # Viewers who rated the same few films alike need the same; their ids keep them from filling one block.
     ranged = ranged.repartitionByRange(max(1, users.count() // USER_BLOCK), "needed", "id")
     blocks = _user_blocks(ranged, F.spark_partition_id(), F.min("needed").alias("needed"))
     return blocks.join(films.where(F.col("block") > 0), F.col("longest") >= F.col("needed"))
 
 
+def best_films(u: np.ndarray, v: np.ndarray, ids: np.ndarray, left_out: tuple[np.ndarray, np.ndarray], least: np.ndarray, k: int):
+    """Places in ``u`` and ``v`` of each user's ``k`` best films that score ``least`` or more, and their scores.
+
+    One matrix product finds the films that can be among them. Only these are scored term by term in a fixed order, so that
+    equal films score the same wherever they stand.
+    """
+    rough = u @ v.T
+    rough[left_out] = -np.inf
+    margin = ROUNDING * np.sqrt((u * u).sum(1) * (v * v).sum(1).max())
+    bound = least - margin
+    many = np.flatnonzero((rough >= bound[:, None]).sum(1) > 4 * k) if len(v) > k else np.zeros(0, int)
+    if len(many):
+        place = len(v) - k
+        bound[many] = np.maximum(bound[many], np.partition(rough[many], place, axis=1)[:, place] - 2 * margin[many])
+    at, film = np.nonzero((rough >= bound[:, None]) & (rough > -np.inf))
+    scores = np.zeros(len(at), np.float32)
+    for d in range(u.shape[1]):
+        scores += u[at, d] * v[film, d]
+    order = np.lexsort((ids[film], -scores, at))
+    at, film, scores = at[order], film[order], scores[order]
+    top = (np.arange(len(at)) - np.searchsorted(at, at) < k) & (scores >= least[at])
+    return at[top], film[top], scores[top]
+
+
 def score_blocks(pairs: DataFrame, k: int) -> DataFrame:
-    """Score ``users`` against ``films`` of the same row and keep each user's ``k`` best: ``user_id``, ``movie_id``, ``score``."""
+    """Score ``users`` against ``films`` of the same row and keep each user's ``k`` best: ``user_id``, ``movie_id``, ``score``.
+
+    Films below a user's ``least`` score are left out, and so are films below the k-th best of the row before if it had the
+    same users.
+    """
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, reached = np.zeros(0, np.int64), np.zeros(0, np.float32)
         for batch in batches:
             for row in range(batch.num_rows):
-                user_ids, u, seen = batch.column("users").slice(row, 1).flatten().flatten()
+                user_ids, u, seen, least = batch.column("users").slice(row, 1).flatten().flatten()
                 item_ids, v = batch.column("films").slice(row, 1).flatten().flatten()
-                user_ids, item_ids = user_ids.to_numpy(), item_ids.to_numpy()
+                user_ids, item_ids, least = user_ids.to_numpy(), item_ids.to_numpy(), least.to_numpy()
                 u, v = (x.flatten().to_numpy().reshape(len(x), -1) for x in (u, v))
-                scores = np.zeros((len(u), len(v)), np.float32)
-                for d in range(u.shape[1]):
-                    scores += u[:, d, None] * v[None, :, d]
+                reached = np.maximum(reached, least) if np.array_equal(last, user_ids) else least.copy()
+                last = user_ids.copy()
                 user, film = np.repeat(np.arange(len(u)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
                 by_id = np.argsort(item_ids)
                 place = by_id[np.searchsorted(item_ids, film, sorter=by_id).clip(max=len(v) - 1)]
                 here = item_ids[place] == film
-                scores[user[here], place[here]] = -np.inf
-                kept = min(k, len(v))
-                # All films that tie with the k-th stay until their ids decide.
-                least = np.partition(scores, len(v) - kept, axis=1)[:, len(v) - kept]
-                at, film = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-                order = np.lexsort((item_ids[film], -scores[at, film], at))
-                at, film = at[order], film[order]
-                first = np.searchsorted(at, np.arange(len(u)))
-                top = np.arange(len(at)) - first[at] < kept
-                at, film = at[top], film[top]
-                columns = [pa.array(user_ids[at]), pa.array(item_ids[film]), pa.array(scores[at, film])]
-                yield pa.RecordBatch.from_arrays(columns, ["user_id", "movie_id", "score"])
+                user, place = user[here], place[here]
+                for start in range(0, len(u), USERS_AT_ONCE):
+                    part = slice(start, start + USERS_AT_ONCE)
+                    mine = slice(*np.searchsorted(user, [part.start, part.stop]))
+                    at, film, scores = best_films(u[part], v, item_ids, (user[mine] - start, place[mine]), reached[part], k)
+                    last_of_k = np.arange(len(at)) - np.searchsorted(at, at) == k - 1
+                    reached[at[last_of_k] + start] = scores[last_of_k]
+                    columns = [pa.array(user_ids[at + start]), pa.array(item_ids[film]), pa.array(scores)]
+                    yield pa.RecordBatch.from_arrays(columns, ["user_id", "movie_id", "score"])
 
     return pairs.select("users", "films").mapInArrow(best, "user_id bigint, movie_id bigint, score float")
 
