@@ -64,6 +64,12 @@ def _quarantine(batch: DataFrame, root: str, batch_id: int) -> None:
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
 
+def _valid_by_month(batch: DataFrame) -> DataFrame:
+    valid = ratings.valid_rows(batch).withColumn("rated_month", ratings.utc_month(F.col("timestamp")))
+    # Dealt before repeats are dropped, so that a large batch makes more tasks, not larger ones.
+    return ratings.dealt(valid, batch.count(), *ratings.PAIR_KEY)
+
+
 def _run(query_writer, available_now: bool) -> StreamingQuery:
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
     q = writer.start()
@@ -81,8 +87,7 @@ def start_ingest(spark: SparkSession, stream: DataFrame, root: str, available_no
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, root, batch_id)
-        valid = ratings.valid_rows(batch).withColumn("rated_month", ratings.utc_month(F.col("timestamp")))
-        append_new_events(spark, valid, f"{root}/events", "rated_month", "STRING")
+        append_new_events(spark, _valid_by_month(batch), f"{root}/events", "rated_month", "STRING")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
     return _run(writer, available_now)
@@ -132,10 +137,10 @@ def start_daily_counts(spark: SparkSession, stream: DataFrame, root: str, availa
     events_path, daily_path = f"{root}/events", f"{root}/daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = ratings.valid_rows(batch).withColumn("rated_month", ratings.utc_month(F.col("timestamp")))
-        append_new_events(spark, valid, events_path, "rated_month", "STRING")
+        append_new_events(spark, _valid_by_month(batch), events_path, "rated_month", "STRING")
         # All months of the batch, not only those with new events: a replay finds its events stored, but maybe not counted.
-        months = [r[0] for r in valid.select("rated_month").distinct().collect()]
+        month = ratings.utc_month(F.col("timestamp")).alias("rated_month")
+        months = [r[0] for r in ratings.valid_rows(batch).select(month).distinct().collect()]
         if not months:
             return
         stored = (
@@ -143,7 +148,9 @@ def start_daily_counts(spark: SparkSession, stream: DataFrame, root: str, availa
             .parquet(events_path)
             .where(F.col("rated_month").isin(months))
         )
-        counts = stored.groupBy("movie_id", ratings.utc_date(F.col("timestamp")).alias("day"), "rated_month").agg(
+        # A film's day is one small group, even for the film with most ratings, so its raters are counted where it is dealt to.
+        daily = ratings.dealt(stored.withColumn("day", ratings.utc_date(F.col("timestamp"))), stored.count(), "movie_id", "day")
+        counts = daily.groupBy("movie_id", "day", "rated_month").agg(
             F.count(F.lit(1)).alias("ratings"),
             F.sum("rating").cast("bigint").alias("stars"),
             F.count_distinct("user_id").alias("raters"),

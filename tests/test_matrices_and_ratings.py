@@ -196,3 +196,14 @@ def test_daily_counts_survive_a_stop_between_writes(spark, data_root, tmp_path,
             counts(tmp_path / "stopped")
     resumed = counts(tmp_path / "stopped")
     assert resumed and resumed == counts(tmp_path / "clean")
+
+
+def test_large_batches_make_more_tasks(spark, data_root, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(stream_jobs, "_overwrite_partitions", lambda counts, *_: written.append((counts.rdd.getNumPartitions(), counts.count())))
+    stream = stream_jobs.rating_stream(spark, os.path.join(data_root, "sf0.001"), "film_ratings.parquet")
+    stream_jobs.start_daily_counts(spark, stream, str(tmp_path))
+    events = ratings.events(spark.read.parquet(f"{data_root}/sf0.001/film_ratings.parquet"))
+    days = events.select("movie_id", ratings.utc_date(F.col("timestamp"))).distinct().count()
+    assert written == [(-(-events.count() // 50), days)]
