@@ -30,6 +30,7 @@ WIDTH = WORDS + NAMES + MEASURES
 VIEWS = (slice(0, WORDS), slice(WORDS, WIDTH))  # what each view sees
 PENALTIES = (0.01, 0.001)
 CHUNK = 1 << 12  # positions of a sum that are sent together
+ROWS = 1 << 10  # documents that a task unfolds at a time: every word takes some hundred bytes then
 SYMBOL = 8  # characters of a run of digits and marks that count
 
 
@@ -117,10 +118,10 @@ def stored(batch: pa.RecordBatch) -> Seen:
 
 
 def add_up(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Sum of the vectors that `measure` gives for all batches, added up on the executors."""
+    """Sum of the vectors that `measure` gives for all batches, of at most ROWS rows each, added up on the executors."""
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(batch) for batch in batches if batch.num_rows)
+        total = sum(measure(batch.slice(k, ROWS)) for batch in batches for k in range(0, batch.num_rows, ROWS))
         if np.ndim(total):
             cuts = np.append(np.arange(0, len(total), CHUNK), len(total)).astype(np.int32)
             sums = pa.ListArray.from_arrays(cuts, pa.array(total))

@@ -18,7 +18,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-REMEMBERED = 1_000_000  # texts between spaces, and pairs of pieces, that a worker keeps
+# Workers live on after a job and keep what they remember, so this is kept small beside the memory of a task.
+TEXTS, PAIRS = 1 << 16, 1 << 18  # texts between spaces, twice over, and pairs of pieces that a worker remembers
 
 
 class PieceTransducer:
@@ -57,6 +58,7 @@ class PieceTransducer:
         self.arcs = lexicon.iter
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, best first and leftmost among equals, until no merge is left."""
@@ -73,7 +75,7 @@ class PieceTransducer:
     def follows(self, left: int, right: int) -> bool:
         """Whether the arc from one piece to the next has finite weight."""
         if (fits := self.pairs.get((left, right))) is None:
-            if len(self.pairs) > REMEMBERED:
+            if len(self.pairs) >= PAIRS:
                 self.pairs.clear()
             a, b = self.names[left], self.names[right]
             fits = self.pairs[left, right] = self.merged(a + b) == [a, b]
@@ -112,10 +114,14 @@ class PieceTransducer:
         for part in self.cut(MARK + text.replace(" ", MARK)):
             found = known.get(part)
             if found is None:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                found = self.shortest_path(part)
+                found = self.older.get(part)
+                if found is None:
+                    found = self.shortest_path(part)
                 if len(part) < 64:
+                    if len(known) >= TEXTS:
+                        # Texts that are met again before the next change stay known; rare ones go.
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[part] = found
             ids += found
         return ids

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,23 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert {r.doc_id: r.text for r in pieces.decode_pieces(encoded, path).collect()} == texts
 
 
+def test_sums_unfold_few_documents_at_a_time(spark):
+    found = cotraining.add_up(spark.range(25_000).coalesce(1), lambda batch: np.array([batch.num_rows, batch.num_rows > 1024], float))
+    assert found.tolist() == [25_000, 0]
+
+
+def test_a_worker_remembers_few_texts():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model = SentencePieceProcessor(model_file=path), pieces.PieceTransducer(path)
+    for k in range(0, 300_000, 10_000):
+        text = " ".join(f"the x{n:x}q" for n in range(k, k + 10_000))
+        assert model.encode(text) == library.encode(text)
+    assert len(model.known) + len(model.older) <= 1 << 17
+    assert "▁the" in model.known or "▁the" in model.older
+
+
 def test_texts_of_many_equal_lines_differ(spark):
     rows = [(n, "same line\n" * n + end) for n in (0, 32_768, 65_536) for end in ("",)] + [(1, "other line\n" * 32_768)]
     found = [tuple(r.vector) for r in fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
