@@ -19,7 +19,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loomwork.llm.scan import blocks, fold_case, span_hashes, utf8
 
@@ -301,23 +300,25 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
 def score_documents(docs: DataFrame, labels: DataFrame, *carried: str) -> DataFrame:
     """Score every row of `docs`: row (its `carried` columns), words_score, facts_score, quality."""
     models = learn_quality(docs, labels)
-    rows = docs.select(F.struct(*carried).alias("row"), *(F.col(c).cast("string").alias(c) for c in ("text", "lang", "source")))
     scores = ("words_score", "facts_score", "quality")
     if models is None:
-        return rows.select("row", *(F.lit(None).cast("double").alias(c) for c in scores))
+        return docs.select(F.struct(*carried).alias("row"), *(F.lit(None).cast("double").alias(c) for c in scores))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only what the views see is sent to Python, and only scores come back: whole rows would take several times the memory.
+    @F.arrow_udf(", ".join(f"{c} double" for c in scores))
+    def score(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         views, final = shared.value
-        for batch, data, bounds in blocks(batches):
-            margins = entries(*features(batch, data, bounds)).margins(views)
-            quality = np.exp(-np.logaddexp(0, -(final[:2] @ margins + final[2])))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, (*margins, quality))], ["row", *scores])
-
-    schema = StructType([rows.schema["row"]])
-    for name in scores:
-        schema = schema.add(name, "double")
-    return rows.mapInArrow(score, schema)
+        for text, lang, source in columns:
+            batch = pa.RecordBatch.from_arrays([text, lang, source], ["text", "lang", "source"])
+            found = [np.zeros((3, 0))]
+            for part, data, bounds in blocks([batch]):
+                margins = entries(*features(part, data, bounds)).margins(views)
+                found.append(np.vstack([margins, np.exp(-np.logaddexp(0, -(final[:2] @ margins + final[2])))]))
+            yield pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], list(scores))
+
+    seen = (F.col(c).cast("string") for c in ("text", "lang", "source"))
+    return docs.select(F.struct(*carried).alias("row"), score(*seen).alias("scores")).select("row", "scores.*")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

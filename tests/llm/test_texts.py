@@ -229,6 +229,15 @@ def test_classifier_scores_odd_rows(spark):
     assert cotraining.classify_quality(docs.limit(0), labels).count() == 0
 
 
+def test_kept_documents_do_not_pass_through_python(spark):
+    # Texts and labels are made up for the test. A calendar interval cannot be sent to Python.
+    docs = spark.range(100).selectExpr("id as doc_id", "if(id % 2 = 0, 'fine words', 'bad ###') as text", "'en' as lang", "'s' as source", "make_interval(0, 0, 0, int(id)) as age")
+    labels = spark.range(80).selectExpr("id as doc_id", "int(id % 2 = 0) as quality", "0 as toxic")
+    kept = cotraining.keep_good(docs, labels).selectExpr("doc_id", "string(age) as age").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 100, 2))
+    assert {r.doc_id: r.age for r in kept}[98] == "98 days"
+
+
 def test_every_unlabelled_document_takes_part_in_co_training(spark, monkeypatch):
     # Texts and labels are made up for the test.
     docs = spark.range(10_300).selectExpr("id as doc_id", "if(id % 2 = 0, 'fine words', 'bad ###') as text", "'en' as lang", "'s' as source")
