@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.llm.idfilter import BITS, key_filter, maybe_in
@@ -119,14 +119,21 @@ HASH_BYTES = 5  # of each word that are compared when two lines are verified
 PLACE = "struct<id:long,line:int>"  # where a class's first line stands
 
 
-def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataFrame:
-    """Pairs of places (later, earlier) whose lines may be similar, how alike their sketches are, and `more`.
+def place_slot(id: Column, line: Column) -> Column:
+    """A place's bit in a filter; `candidates` computes the same with NumPy."""
+    return F.pmod(id.bitwiseXOR(F.shiftleft(line.cast("long"), 20)), F.lit(BITS))
 
-    `firsts` has id, line, n, rarest, low, high and, if only some lines look for partners, ask. With a limit a line stops
-    at so many candidates per word, and `more` tells that there may be others. Offers are by far the most rows to be
-    shuffled, so they carry no class hash: the place is enough to find the class again.
+
+def candidates(firsts: DataFrame, similarity: float, limit: int | None, asking: np.ndarray | None = None) -> DataFrame:
+    """Pairs of places (later, earlier) whose lines may be similar, and how alike their sketches are.
+
+    `firsts` has id, line, n, rarest, low and high. With a filter of `asking` places only lines inside it look for
+    partners. With a limit a line stops at so many candidates per word; if it does, a row without `earlier` names the
+    `word` for which there may be others. Offers are by far the most rows to be shuffled, so they carry no class hash: the
+    place is enough to find the class again.
     """
     share = similarity / (1 + similarity)
+    wanted = firsts.sparkSession.sparkContext.broadcast(asking)
 
     def look_back(rows: pa.Table) -> pa.RecordBatch:
         word, shape = rows["word"].to_numpy(), rows["shape"].to_numpy()
@@ -134,7 +141,11 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
         low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low", "high"))
         begin = np.maximum.accumulate(np.where(np.concatenate([[True], word[1:] != word[:-1]]), np.arange(len(word)), 0))
         found, count = [], np.zeros(len(word), np.int32)
-        active, gap = np.flatnonzero(rows["ask"].to_numpy()) if "ask" in rows.column_names else np.arange(len(word)), 1
+        ids, lines = rows["id"].to_numpy(), rows["line"].to_numpy()
+        active, gap = np.arange(len(word)), 1
+        if asking is not None:
+            slot = (ids ^ (lines.astype(np.int64) << 20)) & (BITS - 1)
+            active = np.flatnonzero((wanted.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1)
         while len(active := active[active - gap >= begin[active]]):
             other = active - gap
             short, long = np.minimum(n[active], n[other]), np.maximum(n[active], n[other])
@@ -153,10 +164,15 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
                 active = active[count[active] < limit]
             gap += 1
         later, earlier, alike = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        more = count[later] >= limit if limit is not None else np.zeros(len(later), bool)
-        ids, lines = rows["id"].to_numpy(), rows["line"].to_numpy()
-        places = [pa.StructArray.from_arrays([pa.array(ids[x]), pa.array(lines[x])], ["id", "line"]) for x in (later, earlier)]
-        return pa.RecordBatch.from_arrays([*places, pa.array(alike.astype(np.float32)), pa.array(more)], ["later", "earlier", "alike", "more"])
+        cut = np.flatnonzero(count >= limit) if limit is not None else np.zeros(0, int)
+        later, earlier = np.append(later, cut), np.append(earlier, cut)
+        alone = np.arange(len(later)) >= len(later) - len(cut)
+        places = [
+            pa.StructArray.from_arrays([pa.array(ids[x]), pa.array(lines[x])], ["id", "line"], mask=pa.array(none))
+            for x, none in ((later, np.zeros(len(later), bool)), (earlier, alone))
+        ]
+        alike = np.append(alike, np.zeros(len(cut))).astype(np.float32)
+        return pa.RecordBatch.from_arrays([*places, pa.array(word[later], mask=~alone), pa.array(alike)], ["later", "earlier", "word", "alike"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -172,14 +188,13 @@ def candidates(firsts: DataFrame, similarity: float, limit: int | None) -> DataF
         if held:
             yield look_back(pa.Table.from_batches(held))
 
-    asks = ["ask"] if "ask" in firsts.columns else []
-    offers = firsts.select("id", "line", "n", "low", "high", *asks, F.posexplode("rarest").alias("place", "word")).where("word <> 0")
+    offers = firsts.select("id", "line", "n", "low", "high", F.posexplode("rarest").alias("place", "word")).where("word <> 0")
     # A place beyond 65535 may count as that one: the filter on places then only lets more through.
     shape = F.col("n").cast("long") * 65536 + F.least("place", F.lit(65535))
-    offers = offers.select("word", shape.alias("shape"), "id", "line", "low", "high", *asks)
+    offers = offers.select("word", shape.alias("shape"), "id", "line", "low", "high")
     rows = offers.repartition("word").sortWithinPartitions("word", "id", "line", "low", "high")
-    pairs = rows.mapInArrow(link, f"later {PLACE}, earlier {PLACE}, alike float, more boolean")
-    return pairs.groupBy("later", "earlier").agg(F.max("alike").alias("alike"), F.max("more").alias("more"))
+    pairs = rows.mapInArrow(link, f"later {PLACE}, earlier {PLACE}, word int, alike float")
+    return pairs.groupBy("later", "earlier", "word").agg(F.max("alike").alias("alike"))
 
 
 def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -223,10 +238,12 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: fl
 
     texts = maybe_in(docs.select("id", "twin", "text"), "twin", key_filter(wanted, "twin")).dropDuplicates(["id", "twin"])
     sets = texts.join(wanted, ["id", "twin"]).select("id", "twin", "text", "lines").mapInArrow(read, f"place {PLACE}, twin long, klass long, words binary")
-    sides = pairs.join(sets.select(F.col("place").alias("later"), "klass", F.col("twin").alias("twin_a"), F.col("words").alias("a")), "later")
-    sides = sides.join(sets.select(F.col("place").alias("earlier"), F.col("twin").alias("twin_b"), F.col("words").alias("b")), "earlier")
-    before = F.struct("earlier.id", "twin_b", "earlier.line") < F.struct("later.id", "twin_a", "later.line")
-    judged = sides.select("klass", "later", before.alias("before"), "a", "b").mapInArrow(compare, f"klass long, later {PLACE}, similar boolean")
+    # Both ends take the same columns, so that Spark computes and shuffles the sets only once.
+    ends = {end: sets.select(F.col("place").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("twin", "klass", "words"))) for end in ("later", "earlier")}
+    sides = pairs.select("later", "earlier").join(ends["later"], "later").join(ends["earlier"], "earlier")
+    before = F.struct("earlier.id", "twin_earlier", "earlier.line") < F.struct("later.id", "twin_later", "later.line")
+    before &= F.col("klass_earlier") != F.col("klass_later")
+    judged = sides.select(F.col("klass_later").alias("klass"), "later", before.alias("before"), F.col("words_later").alias("a"), F.col("words_earlier").alias("b")).mapInArrow(compare, f"klass long, later {PLACE}, similar boolean")
     return judged.groupBy("klass", "later").agg(F.max("similar").alias("similar"))
 
 
@@ -241,26 +258,29 @@ def similar_classes(pairs: DataFrame, classes: DataFrame, docs: DataFrame, simil
 
 def find_repeats(docs: DataFrame, similarity: float, least: int) -> DataFrame:
     """Line numbers to remove from each text with any: id, twin, removed."""
+    lines = line_sets(docs, least, similarity, None).checkpoint()
     first = F.min(F.struct("id", "twin", "line")).alias("first")
-    classes = line_sets(docs, least, similarity, None).groupBy("klass").agg(first).select("klass", "first.*").checkpoint()
+    classes = lines.groupBy("klass").agg(first, F.count("*").alias("size")).select("klass", "first.*", "size").checkpoint()
     levels = word_counts(docs)
     # Reading the texts once more takes less than keeping every line's words. Equal sets offer the same words.
     first = F.min(F.struct("id", "twin", "line", "n", "low", "high", "rarest")).alias("first")
     firsts = line_sets(docs, least, similarity, levels).groupBy("klass").agg(first).select("first.*")
-    pairs = candidates(firsts, similarity, FIRST).checkpoint()
+    found = candidates(firsts, similarity, FIRST).checkpoint()
+    pairs, cut = found.where("earlier is not null"), found.where("earlier is null").select("later.*", "word")
     similar = similar_classes(pairs, classes, docs, similarity).checkpoint()
-    # Lines that had more candidates than were looked at, none of them similar, are compared with all of them.
-    unsure = classes.join(pairs.where("more").select("later.*").distinct(), ["id", "line"]).join(similar, "klass", "left_anti").checkpoint()
+    # Lines that had more candidates than were looked at, none of them similar, are compared with all that share the word.
+    unsure = classes.join(cut, ["id", "line"]).join(similar, "klass", "left_anti").select("id", "line", "word").checkpoint()
     if not unsure.isEmpty():
-        asking = line_sets(maybe_in(docs, "twin", key_filter(unsure, "twin")), least, similarity, levels).join(unsure.select("klass"), "klass", "left_semi")
-        words = key_filter(asking.select(F.explode("rarest").alias("word")), "word", F.pmod("word", F.lit(BITS)))
-        firsts = line_sets(docs, least, similarity, levels, words).groupBy("klass").agg(first).select("klass", "first.*")
-        firsts = firsts.join(unsure.select("klass", F.lit(True).alias("ask")), "klass", "left").withColumn("ask", F.coalesce("ask", F.lit(False)))
-        others = candidates(firsts, similarity, None).join(pairs, ["later", "earlier"], "left_anti").checkpoint()
-        similar = similar.unionByName(similar_classes(others, classes, docs, similarity)).distinct()
-    kept = classes.join(similar, "klass", "left_anti").select("id", "twin", "line", F.lit(True).alias("stays"))
-    lines = line_sets(docs, least, similarity, None).select("id", "twin", "line").distinct().join(kept, ["id", "twin", "line"], "left")
-    return lines.where("stays is null").groupBy("id", "twin").agg(F.sort_array(F.collect_list("line")).alias("removed"))
+        words = key_filter(unsure, "word", F.pmod("word", F.lit(BITS)))
+        asking = key_filter(unsure, "id", place_slot(F.col("id"), F.col("line")))
+        firsts = line_sets(docs, least, similarity, levels, words).groupBy("klass").agg(first).select("first.*")
+        others = candidates(firsts, similarity, None, asking).join(pairs, ["later", "earlier"], "left_anti").checkpoint()
+        similar = similar.unionByName(similar_classes(others, classes, docs, similarity)).distinct().checkpoint()
+    # Most lines are the only one of their class and similar to none: they need not be looked up.
+    touched = key_filter(classes.where("size > 1").select("klass").unionByName(similar), "klass")
+    kept = maybe_in(classes, "klass", touched).join(similar, "klass", "left_anti").select("id", "twin", "line")
+    gone = maybe_in(lines, "klass", touched).join(kept, ["id", "twin", "line"], "left_anti")
+    return gone.groupBy("id", "twin").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Line, near-duplicate and substring removal against brute force."""
 
 from loomwork.llm.components import components
-from loomwork.llm.line_dedup import repeated_lines, without_repeated_lines
+from loomwork.llm.idfilter import key_filter
+from loomwork.llm.line_dedup import candidates as line_candidates
+from loomwork.llm.line_dedup import place_slot, repeated_lines, without_repeated_lines
 from loomwork.llm.near_dedup import SIGNATURE, candidates, near_duplicates, without_near_duplicates
 from loomwork.llm.substring_dedup import remove_repeats
 from tests.llm.helpers import WORD, corpus, frame
@@ -36,6 +38,17 @@ def test_short_lines_are_compared(spark):
     assert {r.doc_id: r.removed for r in found} == {1: [], 2: [0, 3], 3: [1], 4: [0]}
 
 
+def test_a_search_that_stopped_early_goes_on_for_its_line_and_word_only(spark):
+    # Made-up lines of four words that all offer the word 7 and have equal sketches.
+    firsts = spark.createDataFrame([(k, 0, 4, [7], 1, 0) for k in range(7)], "id long, line int, n int, rarest array<int>, low long, high long")
+    found = line_candidates(firsts, 0.75, 4).collect()
+    assert {(r.later.id, r.word) for r in found if r.earlier is None} == {(4, 7), (5, 7), (6, 7)}
+    assert {(r.later.id, r.earlier.id) for r in found if r.earlier} == {(a, b) for a in range(7) for b in range(max(0, a - 4), a)}
+    asking = key_filter(firsts.where("id = 6"), "id", place_slot(firsts.id, firsts.line))
+    rest = line_candidates(firsts, 0.75, None, asking).collect()
+    assert sorted((r.later.id, r.earlier.id) for r in rest) == [(6, k) for k in range(6)]
+
+
 def test_cut_documents_keep_their_columns(spark):
     docs = frame(spark)
     rest = without_repeated_lines(docs)
